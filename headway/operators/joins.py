@@ -1,0 +1,17 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Largest lookup table shipped whole to every task.  Catalog lookups such as
+# stops and routes hold thousands of rows per network; beyond this bound
+# the join falls back to a shuffle join and adaptive execution decides.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most
+    ``max_rows`` rows; otherwise return it unchanged so Spark shuffles."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
