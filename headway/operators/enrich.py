@@ -40,17 +40,23 @@ def compact_schedule(stop_times: DataFrame) -> DataFrame:
 
 def enrich_stop_times(positions: DataFrame, schedule: DataFrame) -> DataFrame:
     """Left lookup of the compacted schedule; adds ``stopId``, ``delay``,
-    ``_st_matched`` and ``_st_arrival_time``.
-
-    When the report has a timestamp, the stop is kept only if the arrival
-    time parses as strict ``HH:MM:SS`` (or ``24:00:00``); the delay is the
-    report's UTC seconds of day minus those seconds, as text.
-    """
+    ``_st_matched`` and ``_st_arrival_time``."""
     seq_text = F.col("currentStopSequence").cast("string")
     joined = positions.join(
         schedule,
         (F.col("tripId") == F.col("_st_trip_id")) & (seq_text == F.col("_st_sequence")),
         "left")
+    return apply_stop_time_rules(joined)
+
+
+def apply_stop_time_rules(joined: DataFrame) -> DataFrame:
+    """Stop and delay from a matched schedule row (``_st_trip_id`` non-null
+    when matched, ``_st_stop_id``, ``_st_arrival_time``).
+
+    When the report has a timestamp, the stop is kept only if the arrival
+    time parses as strict ``HH:MM:SS`` (or ``24:00:00``); the delay is the
+    report's UTC seconds of day minus those seconds, as text.
+    """
     matched = F.col("_st_trip_id").isNotNull()
     ts = F.col("timestamp")
     arrival = strict_day_seconds(F.col("_st_arrival_time"))
@@ -87,6 +93,10 @@ def enrich_stops(df: DataFrame, stops: DataFrame, metres: float = OFF_STOP_METRE
     if broadcast_check:
         lookup = broadcast_if_small(lookup)
     joined = df.join(lookup, F.col("stopId") == F.col("_sp_stop_id"), "left")
+    return apply_stop_rules(joined, metres)
+
+
+def apply_stop_rules(joined: DataFrame, metres: float = OFF_STOP_METRES) -> DataFrame:
     distance = haversine_m("latitude", "longitude", "stopLat", "stopLon")
     return (joined.withColumn("anomaly", beyond(distance, metres))
             .withColumn("_sp_found", F.col("_sp_stop_id").isNotNull())
@@ -99,6 +109,10 @@ def enrich_routes(df: DataFrame, routes: DataFrame, broadcast_check: bool = True
     if broadcast_check:
         lookup = broadcast_if_small(lookup)
     joined = df.join(lookup, F.col("routeId") == F.col("_rt_route_id"), "left")
+    return apply_route_rules(joined)
+
+
+def apply_route_rules(joined: DataFrame) -> DataFrame:
     return joined.withColumn("_rt_found", F.col("_rt_route_id").isNotNull()).drop("_rt_route_id")
 
 
