@@ -24,7 +24,8 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str | None = None
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", source)
                   .option("subscribe", topic).option("startingOffsets", starting)
-                  .option("failOnDataLoss", "true"))
+                  .option("failOnDataLoss", "true")
+                  .option("minPartitions", str(spark.sparkContext.defaultParallelism)))
         for key, value in (kafka_options or {}).items():
             reader = reader.option(key, value)
         return reader.load().select(
@@ -43,8 +44,11 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str | None = None
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A landed message table of a folder, followed as a stream."""
-    return read_topic_stream(spark, folder, file_glob=f"{table}.parquet", max_files=max_files)
+    """A landed message table of a folder, followed as a stream.  A landed
+    table arrives in a few large files, so rows are spread round-robin over
+    the cluster's cores before parsing (as ``minPartitions`` does for Kafka)."""
+    df = read_topic_stream(spark, folder, file_glob=f"{table}.parquet", max_files=max_files)
+    return df.repartition(spark.sparkContext.defaultParallelism)
 
 
 def trigger_args(once: bool) -> dict:
