@@ -21,15 +21,23 @@ def scan_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
           .option("mode", "FAILFAST").option("inferSchema", False)
           .option("enforceSchema", False).option("encoding", "UTF-8")
           .csv(path))
-    try:
-        n = df.select(F.count(F.struct(*[F.col(f"`{c}`") for c in df.columns]))).first()[0]
-    except Exception as exc:
-        raise CatalogFileError(f"malformed catalog file {path}: {exc}") from exc
-    if n == 0:
-        raise CatalogFileError(f"catalog file {path} has no data line")
+    _check_cell_counts(spark, path, len(df.columns))
     return df.fillna("")
 
 
+def _check_cell_counts(spark: SparkSession, path: str, n_columns: int) -> None:
+    """Every non-empty line must have as many cells as the header, and there
+    must be a data line.  Cells are counted as commas outside quoted text."""
+    lines = spark.read.text(path).filter(F.col("value") != "")
+    unquoted = F.regexp_replace("value", r'"([^"]|"")*"', "")
+    cells = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
+    n_lines, n_bad = lines.select(F.count(F.lit(1)), F.count_if(cells != n_columns)).first()
+    if n_bad:
+        raise CatalogFileError(f"catalog file {path} has {n_bad} lines whose cell count differs from the header")
+    if n_lines <= 1:
+        raise CatalogFileError(f"catalog file {path} has no data line")
+
+
 def publish_catalog(df: DataFrame, topic: str) -> DataFrame:
     """One message per row: ``topic`` and a JSON object of every column as a
     string, keys in name order, empty cells as empty strings."""
