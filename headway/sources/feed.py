@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from headway.sources import gtfs_realtime_schema
-from headway.sources.gtfs_realtime_schema import feed_message_class
+from headway.sources.gtfs_realtime_schema import build_feed_message_class
 
 # The decoder runs in Python workers.  Shipping these two modules by value
 # lets it run wherever pyspark and protobuf are installed, whether or not
@@ -80,7 +80,7 @@ def decode_feed_snapshots(snapshots: DataFrame, payload_col: str = "payload") ->
     def decode(batches):
         import pandas as pd
 
-        cls = feed_message_class()
+        cls = build_feed_message_class()
         for pdf in batches:
             results = [_decode_one(cls, p) for p in pdf[payload_col]]
             out = pdf[names].copy()

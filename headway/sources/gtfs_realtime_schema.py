@@ -186,14 +186,18 @@ def _file_descriptor() -> descriptor_pb2.FileDescriptorProto:
     return fd
 
 
+def build_feed_message_class():
+    """A new FeedMessage class in its own descriptor pool."""
+    pool = descriptor_pool.DescriptorPool()
+    pool.Add(_file_descriptor())
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName(f"{PACKAGE}.FeedMessage"))
+
+
 _CLASSES: dict = {}
 
 
 def feed_message_class():
-    """The FeedMessage class, built once per Python process."""
+    """The FeedMessage class, built once per process (for driver-side use)."""
     if "FeedMessage" not in _CLASSES:
-        pool = descriptor_pool.DescriptorPool()
-        pool.Add(_file_descriptor())
-        _CLASSES["FeedMessage"] = message_factory.GetMessageClass(
-            pool.FindMessageTypeByName(f"{PACKAGE}.FeedMessage"))
+        _CLASSES["FeedMessage"] = build_feed_message_class()
     return _CLASSES["FeedMessage"]
