@@ -103,3 +103,58 @@ def stop_zone_clustering(spark: SparkSession, folder: str, k: int = 12, seed: in
             .select("stop_id", F.col("lat").alias("stop_lat"), F.col("lon").alias("stop_lon"),
                     F.col("zone").cast("int").alias("zone_id"), "zone_lat", "zone_lon",
                     haversine_m("lat", "lon", "zone_lat", "zone_lon").alias("distance_to_centre_m")))
+
+
+# Reference SQL (DuckDB dialect) stating what three of the jobs above
+# return, over a view named stop_times; tests compare the jobs with it.
+DEPARTURES_BY_HOUR_SQL = """
+SELECT stop_id,
+       CAST(regexp_extract(departure_time, '^([0-9]+):[0-5][0-9]:[0-5][0-9]$', 1) AS INTEGER) AS service_hour,
+       count(*) AS n
+FROM (SELECT DISTINCT * FROM stop_times)
+WHERE regexp_matches(departure_time, '^[0-9]+:[0-5][0-9]:[0-5][0-9]$')
+GROUP BY 1, 2
+"""
+
+TIME_AUDIT_SQL = """
+WITH times AS (
+  SELECT 'arrival_time' AS column_name, arrival_time AS t FROM stop_times
+  UNION ALL
+  SELECT 'departure_time', departure_time FROM stop_times
+)
+SELECT column_name,
+       CASE WHEN t = '' THEN 'empty'
+            WHEN regexp_matches(t, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$') THEN 'strict'
+            WHEN t = '24:00:00' THEN 'midnight24'
+            WHEN regexp_matches(t, '^(2[4-9]|[3-9][0-9]):[0-5][0-9]:[0-5][0-9]$') THEN 'after24'
+            WHEN regexp_matches(t, '^[0-9]:[0-5][0-9]:[0-5][0-9]$') THEN 'short_hour'
+            ELSE 'other' END AS form,
+       count(*) AS n
+FROM times GROUP BY 1, 2
+"""
+
+TRIP_SPANS_SQL = """
+WITH rows AS (
+  SELECT trip_id, CAST(stop_sequence AS BIGINT) AS seq, stop_id, arrival_time, departure_time
+  FROM stop_times WHERE regexp_matches(stop_sequence, '^[+-]?[0-9]+$')
+), per_seq AS (
+  SELECT trip_id, seq, min((stop_id, arrival_time, departure_time)) AS r FROM rows GROUP BY 1, 2
+), secs AS (
+  SELECT trip_id, seq, r[1] AS stop_id,
+         CASE WHEN regexp_matches(r[2], '^[0-9]+:[0-5][0-9]:[0-5][0-9]$')
+              THEN CAST(split_part(r[2], ':', 1) AS BIGINT) * 3600 + CAST(split_part(r[2], ':', 2) AS BIGINT) * 60
+                   + CAST(split_part(r[2], ':', 3) AS BIGINT) END AS arr,
+         CASE WHEN regexp_matches(r[3], '^[0-9]+:[0-5][0-9]:[0-5][0-9]$')
+              THEN CAST(split_part(r[3], ':', 1) AS BIGINT) * 3600 + CAST(split_part(r[3], ':', 2) AS BIGINT) * 60
+                   + CAST(split_part(r[3], ':', 3) AS BIGINT) END AS dep
+  FROM per_seq
+), ends AS (
+  SELECT trip_id, count(*) AS n_stops, min(seq) AS first_seq, max(seq) AS last_seq FROM secs GROUP BY 1
+)
+SELECT e.trip_id, CAST(e.n_stops AS INTEGER) AS n_stops, f.stop_id AS first_stop_id, l.stop_id AS last_stop_id,
+       CAST(f.dep AS INTEGER) AS start_s, CAST(l.arr AS INTEGER) AS end_s,
+       CAST(l.arr - f.dep AS INTEGER) AS duration_s
+FROM ends e
+JOIN secs f ON f.trip_id = e.trip_id AND f.seq = e.first_seq
+JOIN secs l ON l.trip_id = e.trip_id AND l.seq = e.last_seq
+"""
