@@ -16,6 +16,7 @@ from headway.operators import json_kinds as J
 from headway.schemas import POSITION_COLUMNS
 
 META_COLUMNS = ["kafka_partition", "kafka_offset", "append_ts", "topic", "msg_key", "msg_value"]
+ORDER_COLUMNS = ["kafka_partition", "kafka_offset", "append_ts"]
 
 _STRING_FIELDS = {
     "currentStatus": "$.vehicle.currentStatus",
@@ -110,15 +111,17 @@ def _position_columns() -> tuple[dict[str, Column], Column]:
     return values, F.coalesce(is_valid, F.lit(False))
 
 
-def parse_positions(messages: DataFrame, keep_variant: bool = False) -> DataFrame:
+def parse_positions(messages: DataFrame, keep_variant: bool = False, keep_raw: bool = False) -> DataFrame:
     """Every message row with ``is_valid`` and the 13 flat position fields.
 
-    Message metadata columns present on the input are carried through.  The
-    JSON text is parsed once per message and each declared path is looked
-    up once, inside a one-row generator: filters on the derived columns stay
-    above it instead of being rewritten into repeated parses of the text.
+    The message position (partition, offset, append time) is carried
+    through; ``keep_raw`` also keeps topic, key and raw text.  The JSON text
+    is parsed once per message and each declared path is looked up once,
+    inside a one-row generator: filters on the derived columns stay above it
+    instead of being rewritten into repeated parses of the text.
     """
-    meta = [c for c in META_COLUMNS if c in messages.columns]
+    wanted = META_COLUMNS if keep_raw else ORDER_COLUMNS
+    meta = [c for c in wanted if c in messages.columns]
     parsed = messages.select(*meta, J.parse(F.col("msg_value")).alias("_v"))
     leaf_struct = F.struct(*[F.col(c) for c in meta], F.col("_v"), *_leaf_columns(F.col("_v")))
     leaves = parsed.select(F.inline(F.array(leaf_struct)))
@@ -140,7 +143,7 @@ def validate_positions(messages: DataFrame) -> DataFrame:
 
 def quarantine_positions(messages: DataFrame) -> DataFrame:
     """Rejected messages with their raw text, for a quarantine table."""
-    return (parse_positions(messages).filter(~F.col("is_valid"))
+    return (parse_positions(messages, keep_raw=True).filter(~F.col("is_valid"))
             .select(*[c for c in META_COLUMNS if c in messages.columns]))
 
 
