@@ -97,3 +97,64 @@ def bus_bunching(spark: SparkSession, folder: str, threshold_s: int = 60) -> Dat
 def segment_travel_times(spark: SparkSession, folder: str) -> DataFrame:
     """Observed versus scheduled running time between consecutive stops."""
     return A.segment_travel_times(_rows(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) for several reports, over the deduplicated
+# silver rows with their true delay; tests compare the jobs with it.
+# Nearest ranks use exact integer arithmetic: rank = ceil(p * n).
+def _reports_sql(select: str) -> str:
+    from headway.plans.silver import DEDUPED_SILVER_ROWS_SQL
+    return DEDUPED_SILVER_ROWS_SQL + "\n" + select
+
+
+def _nr(col: str, num: int, den: int) -> str:
+    return f"list_sort(list({col}))[({num} * count({col}) + {den - 1}) // {den}]"
+
+
+DELAY_SUMMARY_HOURLY_SQL = _reports_sql(f"""
+SELECT routeId, make_timestamp(CAST(floor(ts_n / 3600) * 3600 AS BIGINT) * 1000000) AS window_start,
+       count(*) AS n, avg(service_delay) AS mean_delay, min(service_delay) AS min_delay,
+       max(service_delay) AS max_delay, {_nr('service_delay', 1, 2)} AS median_delay,
+       {_nr('service_delay', 9, 10)} AS p90_delay
+FROM rows WHERE service_delay IS NOT NULL AND routeId IS NOT NULL GROUP BY 1, 2""")
+
+ROUTE_PERFORMANCE_SQL = _reports_sql("""
+SELECT routeId, startDate, count(*) AS n_obs, count(DISTINCT tripId) AS n_trips,
+       count(DISTINCT vehicleId) AS n_vehicles,
+       avg(CASE WHEN service_delay IS NOT NULL THEN CAST(service_delay BETWEEN -60 AND 300 AS DOUBLE) END)
+         AS on_time_share,
+       avg(CAST(anomaly AS DOUBLE)) AS anomaly_share
+FROM rows WHERE routeId IS NOT NULL AND startDate IS NOT NULL GROUP BY 1, 2""")
+
+DELAY_BY_STOP_DAILY_SQL = _reports_sql(f"""
+SELECT stopId, startDate, count(*) AS n, avg(service_delay) AS mean_delay,
+       {_nr('service_delay', 1, 2)} AS median_delay, count(DISTINCT routeId) AS n_routes
+FROM rows WHERE stopId IS NOT NULL AND startDate IS NOT NULL AND service_delay IS NOT NULL GROUP BY 1, 2""")
+
+SCHEDULE_ADHERENCE_BY_STOP_SQL = _reports_sql("""
+SELECT stopId, count(*) AS n, count_if(service_delay < -60) AS n_early,
+       count_if(service_delay BETWEEN -60 AND 300) AS n_on_time, count_if(service_delay > 300) AS n_late,
+       count_if(service_delay BETWEEN -60 AND 300) / count(*) AS on_time_share
+FROM rows WHERE stopId IS NOT NULL AND service_delay IS NOT NULL AND currentStatus = 'STOPPED_AT'
+GROUP BY 1""")
+
+WORST_STOPS_TOP20_SQL = _reports_sql(f"""
+, per_stop AS (
+  SELECT stopId, count(*) AS n, {_nr('service_delay', 1, 2)} AS median_delay
+  FROM rows WHERE stopId IS NOT NULL AND service_delay IS NOT NULL GROUP BY 1 HAVING count(*) >= 20
+)
+SELECT CAST(row_number() OVER (ORDER BY median_delay DESC, stopId) AS INTEGER) AS rank, p.stopId,
+       s.stop_name AS stopName, n, median_delay
+FROM per_stop p LEFT JOIN stops s ON p.stopId = s.stop_id
+ORDER BY median_delay DESC, p.stopId LIMIT 20""".replace("\n, per_stop", ", per_stop", 1))
+
+LATE_TRIPS_TOP50_SQL = _reports_sql("""
+, runs AS (
+  SELECT tripId, startDate, max(service_delay) AS max_delay,
+         arg_max(currentStopSequence, (service_delay, -currentStopSequence)) AS peak_sequence,
+         arg_max(routeId, (service_delay, -currentStopSequence, routeId)) AS routeId
+  FROM rows WHERE tripId IS NOT NULL AND startDate IS NOT NULL AND service_delay IS NOT NULL GROUP BY 1, 2
+)
+SELECT CAST(row_number() OVER (ORDER BY max_delay DESC, tripId, startDate) AS INTEGER) AS rank,
+       tripId, startDate, routeId, max_delay, peak_sequence
+FROM runs ORDER BY max_delay DESC, tripId, startDate LIMIT 50""")

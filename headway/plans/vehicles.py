@@ -227,3 +227,44 @@ def nearest_stop_match(spark: SparkSession, folder: str, radius_m: float = 500.0
                      & ~F.isnan("lat") & ~F.isnan("lon")))
     return nearest_stop(points, stops, radius_m).select(
         "kafka_partition", "kafka_offset", "nearest_stop_id", "distance_m")
+
+
+# Reference SQL (DuckDB dialect) for the two message-level jobs; tests
+# compare the jobs with it.
+def _position_sql(select: str) -> str:
+    from headway.plans.silver import PARSED_POSITIONS_SQL
+    return "WITH " + PARSED_POSITIONS_SQL.strip() + "\n" + select
+
+
+POSITION_VALIDATION_SQL = _position_sql(
+    "SELECT kafka_partition, kafka_offset, is_valid FROM parsed")
+
+def _deduped_sql(select: str) -> str:
+    from headway.plans.silver import _DEDUPED_CTE, PARSED_POSITIONS_SQL
+    return "WITH " + PARSED_POSITIONS_SQL.strip() + _DEDUPED_CTE + "\n" + select
+
+
+POSITION_DEDUPE_SQL = _deduped_sql('SELECT kafka_partition, kafka_offset, id, "timestamp" FROM deduped')
+
+_TS = """CASE WHEN regexp_full_match("timestamp", '[+-]?[0-9]+') THEN TRY_CAST("timestamp" AS BIGINT) END"""
+
+VEHICLE_DAILY_UTILIZATION_SQL = _deduped_sql(f"""
+SELECT vehicleId, startDate, count(DISTINCT tripId) AS n_trips, count(DISTINCT routeId) AS n_routes,
+       min(ts) AS first_ts, max(ts) AS last_ts, max(ts) - min(ts) AS active_s, count(*) AS n_reports
+FROM (SELECT *, {_TS} AS ts FROM deduped) WHERE vehicleId IS NOT NULL AND startDate IS NOT NULL AND ts IS NOT NULL
+GROUP BY 1, 2""")
+
+OBSERVED_STOP_ARRIVALS_SQL = _deduped_sql(f"""
+SELECT tripId, startDate, currentStopSequence, min(ts) AS arrival_ts, max(ts) AS last_ts,
+       max(ts) - min(ts) AS dwell_s, count(*) AS n_reports,
+       arg_min(vehicleId, (ts, append_ts, kafka_partition, kafka_offset)) AS vehicleId,
+       arg_min(routeId, (ts, append_ts, kafka_partition, kafka_offset)) AS routeId
+FROM (SELECT *, {_TS} AS ts FROM deduped)
+WHERE currentStatus = 'STOPPED_AT' AND tripId IS NOT NULL AND startDate IS NOT NULL
+  AND currentStopSequence IS NOT NULL AND ts IS NOT NULL
+GROUP BY 1, 2, 3""")
+
+FROZEN_VEHICLE_REPORTS_SQL = _position_sql("""
+SELECT id, "timestamp", count(*) AS n_copies, min(append_ts) AS first_append, max(append_ts) AS last_append
+FROM parsed WHERE is_valid AND "timestamp" IS NOT NULL
+GROUP BY 1, 2 HAVING epoch_us(max(append_ts)) - epoch_us(min(append_ts)) > 300000000""")
