@@ -110,3 +110,54 @@ def catalog_referential_integrity(spark: SparkSession, folder: str) -> DataFrame
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB dialect) over a view catalog_messages; tests
+# compare the jobs with it.
+def _catalog_sql(select: str) -> str:
+    from headway.schemas import CATALOG_FIELDS
+    fields = list(dict.fromkeys(f for fs in CATALOG_FIELDS.values() for f in fs))
+    leaves = ",\n    ".join(f"json_type(v, '$.{f}') AS k_{f}, json_extract_string(v, '$.{f}') AS t_{f}"
+                            for f in fields)
+    ok = {f: f"coalesce(k_{f} IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'), false)" for f in fields}
+    valid = " OR ".join(f"(topic = '{t}' AND " + " AND ".join(ok[f] for f in fs) + ")"
+                        for t, fs in CATALOG_FIELDS.items())
+    values = ",\n    ".join(f"CASE WHEN {ok[f]} THEN t_{f} END AS {f}" for f in fields)
+    return f"""WITH cat_raw AS (
+  SELECT topic, kafka_partition, kafka_offset, append_ts, msg_value,
+         CASE WHEN msg_value IS NOT NULL AND json_valid(msg_value) THEN msg_value END AS v
+  FROM catalog_messages
+), cat_leaves AS (
+  SELECT topic, kafka_partition, kafka_offset, append_ts, msg_value,
+    {leaves}
+  FROM cat_raw
+), cat AS (
+  SELECT topic, kafka_partition, kafka_offset, append_ts, msg_value, coalesce({valid}, false) AS is_valid,
+    {values}
+  FROM cat_leaves
+)
+{select}"""
+
+
+def _latest_sql(topic: str, keys: list[str], fields: list[str]) -> str:
+    order = "(append_ts, kafka_partition, kafka_offset)"
+    cols = ", ".join(k for k in keys)
+    rest = ", ".join(f"arg_max({f}, {order}) AS {f}" for f in fields if f not in keys)
+    return _catalog_sql(f"""SELECT {', '.join(fields)} FROM (
+  SELECT {cols}, {rest} FROM cat WHERE is_valid AND topic = '{topic}' GROUP BY {cols})""")
+
+
+CATALOG_MESSAGE_VALIDATION_SQL = _catalog_sql("SELECT topic, kafka_partition, kafka_offset, is_valid FROM cat")
+LATEST_ROUTES_SQL = _latest_sql(TOPIC_ROUTES, ["route_id"], __import__("headway.schemas").schemas.ROUTES_FIELDS)
+LATEST_STOPS_SQL = _latest_sql(TOPIC_STOPS, ["stop_id"], STOPS_FIELDS)
+LATEST_STOP_TIMES_SQL = _latest_sql(TOPIC_STOP_TIMES, ["trip_id", "stop_sequence"],
+                                    __import__("headway.schemas").schemas.STOP_TIMES_FIELDS)
+
+ROUTE_RENAMES_SQL = _catalog_sql("""SELECT route_id, append_ts AS changed_at, prev_name AS old_name,
+       route_long_name AS new_name
+FROM (SELECT route_id, append_ts, route_long_name,
+             lag(route_long_name) OVER (PARTITION BY route_id ORDER BY append_ts, kafka_partition, kafka_offset)
+               AS prev_name,
+             row_number() OVER (PARTITION BY route_id ORDER BY append_ts, kafka_partition, kafka_offset) AS rn
+      FROM cat WHERE is_valid AND topic = 'cat_routes')
+WHERE rn > 1 AND route_long_name <> prev_name""")

@@ -150,11 +150,65 @@ ORDER BY median_delay DESC, p.stopId LIMIT 20""".replace("\n, per_stop", ", per_
 
 LATE_TRIPS_TOP50_SQL = _reports_sql("""
 , runs AS (
-  SELECT tripId, startDate, max(service_delay) AS max_delay,
-         arg_max(currentStopSequence, (service_delay, -currentStopSequence)) AS peak_sequence,
-         arg_max(routeId, (service_delay, -currentStopSequence, routeId)) AS routeId
-  FROM rows WHERE tripId IS NOT NULL AND startDate IS NOT NULL AND service_delay IS NOT NULL GROUP BY 1, 2
+  SELECT tripId, startDate, service_delay AS max_delay, currentStopSequence AS peak_sequence, routeId
+  FROM (SELECT *, row_number() OVER (PARTITION BY tripId, startDate
+                                     ORDER BY service_delay DESC, currentStopSequence ASC NULLS LAST,
+                                              routeId DESC NULLS LAST) AS rn
+        FROM rows WHERE tripId IS NOT NULL AND startDate IS NOT NULL AND service_delay IS NOT NULL)
+  WHERE rn = 1
 )
 SELECT CAST(row_number() OVER (ORDER BY max_delay DESC, tripId, startDate) AS INTEGER) AS rank,
        tripId, startDate, routeId, max_delay, peak_sequence
 FROM runs ORDER BY max_delay DESC, tripId, startDate LIMIT 50""")
+
+_LOCAL_HOUR = "hour(timezone('America/Montreal', to_timestamp(ts_n)))"
+
+DELAY_BY_HOUR_OF_DAY_SQL = _reports_sql(f"""
+SELECT routeId, CAST({_LOCAL_HOUR} AS INTEGER) AS local_hour, count(*) AS n, avg(service_delay) AS mean_delay,
+       {_nr('service_delay', 1, 2)} AS median_delay, {_nr('service_delay', 9, 10)} AS p90_delay
+FROM rows WHERE service_delay IS NOT NULL AND routeId IS NOT NULL GROUP BY 1, 2""")
+
+OCCUPANCY_TREND_SQL = _reports_sql("""
+, counts AS (
+  SELECT routeId, make_timestamp(CAST(floor(ts_n / 3600) * 3600 AS BIGINT) * 1000000) AS window_start,
+         coalesce(occupancyStatus, 'ABSENT') AS occupancy_status, count(*) AS n
+  FROM rows WHERE routeId IS NOT NULL AND ts_n IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT routeId, window_start, occupancy_status, n, n / sum(n) OVER (PARTITION BY routeId, window_start) AS share
+FROM counts""")
+
+STOP_ANOMALY_HOTSPOTS_SQL = _reports_sql("""
+SELECT stopId, min(stopName) AS stopName, min(stopLat) AS stopLat, min(stopLon) AS stopLon, count(*) AS n,
+       count_if(anomaly) AS n_anomaly, count_if(anomaly) / count(*) AS anomaly_share
+FROM rows WHERE stopId IS NOT NULL GROUP BY 1 HAVING count(*) >= 20""")
+
+CROWDING_HOTSPOTS_SQL = _reports_sql("""
+, per_stop AS (
+  SELECT stopId, count(*) AS n,
+         count_if(occupancyStatus IN ('STANDING_ROOM_ONLY', 'CRUSHED_STANDING_ROOM_ONLY', 'FULL')) AS n_crowded
+  FROM rows WHERE currentStatus = 'STOPPED_AT' AND stopId IS NOT NULL AND occupancyStatus IS NOT NULL
+  GROUP BY 1 HAVING count(*) >= 20
+)
+SELECT CAST(row_number() OVER (ORDER BY n_crowded / n DESC, stopId) AS INTEGER) AS rank, stopId, n, n_crowded,
+       n_crowded / n AS crowded_share
+FROM per_stop ORDER BY n_crowded / n DESC, stopId LIMIT 20""")
+
+STOP_HEADWAYS_SQL = _reports_sql("""
+, visits AS (
+  SELECT routeId, stopId, tripId, startDate, min(ts_n) AS arrival_ts FROM rows
+  WHERE currentStatus = 'STOPPED_AT' AND routeId IS NOT NULL AND stopId IS NOT NULL AND tripId IS NOT NULL
+    AND startDate IS NOT NULL AND ts_n IS NOT NULL
+  GROUP BY 1, 2, 3, 4
+), lagged AS (
+  SELECT *, lag(tripId) OVER w AS prev_tripId, lag(arrival_ts) OVER w AS prev_ts FROM visits
+  WINDOW w AS (PARTITION BY routeId, stopId ORDER BY arrival_ts, tripId, startDate)
+)
+SELECT routeId, stopId, tripId, startDate, arrival_ts, prev_tripId, arrival_ts - prev_ts AS headway_s
+FROM lagged WHERE prev_ts IS NOT NULL""")
+
+BUS_BUNCHING_SQL = STOP_HEADWAYS_SQL.replace(
+    """SELECT routeId, stopId, tripId, startDate, arrival_ts, prev_tripId, arrival_ts - prev_ts AS headway_s
+FROM lagged WHERE prev_ts IS NOT NULL""",
+    """SELECT routeId, startDate, count(*) AS n_headways, count_if(arrival_ts - prev_ts < 60) AS n_bunched,
+       count_if(arrival_ts - prev_ts < 60) / count(*) AS bunched_share
+FROM lagged WHERE prev_ts IS NOT NULL GROUP BY 1, 2""")

@@ -255,16 +255,92 @@ FROM (SELECT *, {_TS} AS ts FROM deduped) WHERE vehicleId IS NOT NULL AND startD
 GROUP BY 1, 2""")
 
 OBSERVED_STOP_ARRIVALS_SQL = _deduped_sql(f"""
-SELECT tripId, startDate, currentStopSequence, min(ts) AS arrival_ts, max(ts) AS last_ts,
-       max(ts) - min(ts) AS dwell_s, count(*) AS n_reports,
-       arg_min(vehicleId, (ts, append_ts, kafka_partition, kafka_offset)) AS vehicleId,
-       arg_min(routeId, (ts, append_ts, kafka_partition, kafka_offset)) AS routeId
-FROM (SELECT *, {_TS} AS ts FROM deduped)
-WHERE currentStatus = 'STOPPED_AT' AND tripId IS NOT NULL AND startDate IS NOT NULL
-  AND currentStopSequence IS NOT NULL AND ts IS NOT NULL
-GROUP BY 1, 2, 3""")
+SELECT tripId, startDate, currentStopSequence, ts AS arrival_ts, last_ts, last_ts - ts AS dwell_s, n_reports,
+       vehicleId, routeId
+FROM (SELECT *, max(ts) OVER g AS last_ts, count(*) OVER g AS n_reports,
+             row_number() OVER (PARTITION BY tripId, startDate, currentStopSequence
+                                ORDER BY ts, append_ts, kafka_partition, kafka_offset) AS rn
+      FROM (SELECT *, {_TS} AS ts FROM deduped)
+      WHERE currentStatus = 'STOPPED_AT' AND tripId IS NOT NULL AND startDate IS NOT NULL
+        AND currentStopSequence IS NOT NULL AND ts IS NOT NULL
+      WINDOW g AS (PARTITION BY tripId, startDate, currentStopSequence))
+WHERE rn = 1""")
 
 FROZEN_VEHICLE_REPORTS_SQL = _position_sql("""
 SELECT id, "timestamp", count(*) AS n_copies, min(append_ts) AS first_append, max(append_ts) AS last_append
 FROM parsed WHERE is_valid AND "timestamp" IS NOT NULL
 GROUP BY 1, 2 HAVING epoch_us(max(append_ts)) - epoch_us(min(append_ts)) > 300000000""")
+
+VEHICLE_LATEST_STATE_SQL = _position_sql(f"""
+SELECT vehicleId AS vehicle_id, ts AS "timestamp", tripId, routeId, currentStopSequence, currentStatus,
+       occupancyStatus, latitude, longitude, append_ts AS last_append_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY vehicleId
+                                   ORDER BY ts DESC, append_ts DESC, kafka_partition DESC, kafka_offset DESC) AS rn
+      FROM (SELECT *, {_TS} AS ts FROM parsed WHERE is_valid) WHERE vehicleId IS NOT NULL AND ts IS NOT NULL)
+WHERE rn = 1""")
+
+VEHICLE_TRIP_SWAPS_SQL = _position_sql("""
+SELECT tripId, startDate, count(DISTINCT vehicleId) AS n_vehicles, list_sort(list(DISTINCT vehicleId)) AS vehicle_ids
+FROM parsed WHERE is_valid AND tripId IS NOT NULL AND startDate IS NOT NULL AND vehicleId IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT vehicleId) >= 2""")
+
+TRIP_RUN_COVERAGE_SQL = _deduped_sql(f"""
+, runs AS (
+  SELECT tripId, startDate, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_reports,
+         count(DISTINCT currentStopSequence) AS n_sequences
+  FROM (SELECT *, {_TS} AS ts FROM deduped)
+  WHERE tripId IS NOT NULL AND startDate IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
+), sched AS (SELECT trip_id, count(DISTINCT stop_sequence) AS n_scheduled FROM stop_times GROUP BY 1)
+SELECT r.tripId, r.startDate, first_ts, last_ts, n_reports, n_sequences, coalesce(n_scheduled, 0) AS n_scheduled,
+       CASE WHEN coalesce(n_scheduled, 0) > 0 THEN n_sequences / n_scheduled END AS coverage
+FROM runs r LEFT JOIN sched s ON r.tripId = s.trip_id""".replace("\n, runs AS", ", runs AS", 1))
+
+FEED_LATENCY_PROFILE_SQL = _position_sql(f"""
+SELECT make_timestamp(CAST(floor(epoch_us(append_ts) / 3600000000) AS BIGINT) * 3600000000) AS hour,
+       count(*) AS n,
+       list_sort(list(lag_s))[(count(*) + 1) // 2] AS p50_lag_s,
+       list_sort(list(lag_s))[(99 * count(*) + 99) // 100] AS p99_lag_s,
+       max(lag_s) AS max_lag_s, count_if(lag_s > 300) AS n_late, count_if(lag_s < 0) AS n_future
+FROM (SELECT *, CAST(floor(epoch_us(append_ts) / 1000000) AS BIGINT) - {_TS} AS lag_s FROM parsed
+      WHERE is_valid AND regexp_full_match("timestamp", '[+-]?[0-9]+'))
+GROUP BY 1""")
+
+VEHICLE_SILENCE_ALERTS_SQL = _position_sql("""
+SELECT vehicleId AS vehicle_id, prev_ts AS silent_from, append_ts AS silent_until,
+       CAST(floor((epoch_us(append_ts) - epoch_us(prev_ts)) / 1000000) AS BIGINT) AS gap_s
+FROM (SELECT vehicleId, append_ts,
+             lag(append_ts) OVER (PARTITION BY vehicleId ORDER BY append_ts, kafka_partition, kafka_offset) AS prev_ts
+      FROM parsed WHERE is_valid AND vehicleId IS NOT NULL)
+WHERE prev_ts IS NOT NULL AND epoch_us(append_ts) - epoch_us(prev_ts) > 600000000""")
+
+GPS_JUMP_DETECTION_SQL = _deduped_sql(f"""
+, ordered AS (
+  SELECT vehicleId, ts, latitude, longitude,
+         lag(ts) OVER w AS prev_ts, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon
+  FROM (SELECT *, {_TS} AS ts FROM deduped)
+  WHERE vehicleId IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND ts IS NOT NULL
+  WINDOW w AS (PARTITION BY vehicleId ORDER BY ts, append_ts, kafka_partition, kafka_offset)
+), d AS (
+  SELECT *, 2 * 6371000 * atan2(sqrt(pow(sin(radians(latitude - plat) / 2), 2)
+                                     + cos(radians(plat)) * cos(radians(latitude))
+                                       * pow(sin(radians(longitude - plon) / 2), 2)),
+                                sqrt(1 - (pow(sin(radians(latitude - plat) / 2), 2)
+                                     + cos(radians(plat)) * cos(radians(latitude))
+                                       * pow(sin(radians(longitude - plon) / 2), 2)))) AS distance_m
+  FROM ordered WHERE prev_ts IS NOT NULL AND ts > prev_ts
+)
+SELECT vehicleId, ts AS "timestamp", prev_ts AS prev_timestamp, distance_m, distance_m / (ts - prev_ts) AS implied_speed
+FROM d WHERE distance_m / (ts - prev_ts) > 40""".replace("\n, ordered AS", ", ordered AS", 1))
+
+LATE_MESSAGE_AUDIT_SQL = _position_sql(f"""
+, marked AS (
+  SELECT append_ts, ts,
+         max(ts) OVER (ORDER BY append_ts, kafka_partition, kafka_offset
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600 AS watermark
+  FROM (SELECT *, {_TS} AS ts FROM parsed WHERE is_valid AND regexp_full_match("timestamp", '[+-]?[0-9]+'))
+)
+SELECT make_timestamp(CAST(floor(epoch_us(append_ts) / 3600000000) AS BIGINT) * 3600000000) AS hour,
+       count(*) AS n, count_if(ts < watermark) AS n_late,
+       max(CASE WHEN ts < watermark THEN watermark - ts END) AS max_behind_s
+FROM marked GROUP BY 1""".replace("\n, marked AS", ", marked AS", 1).replace(
+    "WITH ", "WITH ", 1))
