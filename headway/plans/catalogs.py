@@ -161,3 +161,141 @@ FROM (SELECT route_id, append_ts, route_long_name,
              row_number() OVER (PARTITION BY route_id ORDER BY append_ts, kafka_partition, kafka_offset) AS rn
       FROM cat WHERE is_valid AND topic = 'cat_routes')
 WHERE rn > 1 AND route_long_name <> prev_name""")
+
+_KEY = ("CASE topic WHEN 'cat_routes' THEN route_id WHEN 'cat_stops' THEN stop_id "
+        "WHEN 'cat_stop_times' THEN trip_id || '/' || stop_sequence END")
+
+
+def _content_sql() -> str:
+    from headway.schemas import CATALOG_FIELDS
+    fields = list(dict.fromkeys(f for fs in CATALOG_FIELDS.values() for f in fs))
+    parts = []
+    for f in fields:
+        topics = ", ".join(f"'{t}'" for t, fs in CATALOG_FIELDS.items() if f in fs)
+        parts.append(f"CASE WHEN topic IN ({topics}) THEN {f} END")
+    return "(" + ", ".join(parts) + ")"
+
+
+CATALOG_KEY_HISTORY_SQL = _catalog_sql(f"""SELECT topic, catalog_key, count(*) AS n_messages,
+       count(DISTINCT content) AS n_contents,
+       count_if(prev IS NOT NULL AND content IS DISTINCT FROM prev) AS n_changes,
+       min(append_ts) AS first_seen, max(append_ts) AS last_seen
+FROM (SELECT topic, catalog_key, append_ts, content,
+             lag(content) OVER (PARTITION BY topic, catalog_key ORDER BY append_ts, kafka_partition, kafka_offset) AS prev
+      FROM (SELECT *, {_KEY} AS catalog_key, {_content_sql()} AS content FROM cat WHERE is_valid))
+GROUP BY 1, 2""")
+
+_COORD = ("CASE WHEN regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') = 'NaN' "
+          "THEN CAST('NaN' AS DOUBLE) "
+          "WHEN regexp_full_match(regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), "
+          "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+          "THEN TRY_CAST(regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS DOUBLE) END")
+
+STOP_RELOCATIONS_SQL = _catalog_sql(f"""SELECT stop_id, changed_at, old_lat, old_lon, new_lat, new_lon,
+       CASE WHEN NOT (isnan(old_lat) OR isnan(old_lon) OR isnan(new_lat) OR isnan(new_lon)) THEN
+         2 * 6371000 * atan2(sqrt(pow(sin(radians(new_lat - old_lat) / 2), 2)
+                                  + cos(radians(old_lat)) * cos(radians(new_lat))
+                                    * pow(sin(radians(new_lon - old_lon) / 2), 2)),
+                             sqrt(1 - (pow(sin(radians(new_lat - old_lat) / 2), 2)
+                                  + cos(radians(old_lat)) * cos(radians(new_lat))
+                                    * pow(sin(radians(new_lon - old_lon) / 2), 2)))) END AS moved_m
+FROM (SELECT stop_id, append_ts AS changed_at, {_COORD.format(c='plat')} AS old_lat, {_COORD.format(c='plon')} AS old_lon,
+             {_COORD.format(c='stop_lat')} AS new_lat, {_COORD.format(c='stop_lon')} AS new_lon
+      FROM (SELECT stop_id, append_ts, stop_lat, stop_lon,
+                   lag(stop_lat) OVER w AS plat, lag(stop_lon) OVER w AS plon,
+                   row_number() OVER w AS rn
+            FROM cat WHERE is_valid AND topic = 'cat_stops'
+            WINDOW w AS (PARTITION BY stop_id ORDER BY append_ts, kafka_partition, kafka_offset))
+      WHERE rn > 1 AND (stop_lat <> plat OR stop_lon <> plon))""")
+
+CATALOG_SNAPSHOT_AS_OF_SQL = _catalog_sql(f"""SELECT topic, catalog_key, append_ts AS version_ts, msg_value
+FROM (SELECT *, {_KEY} AS catalog_key,
+             row_number() OVER (PARTITION BY topic, {_KEY}
+                                ORDER BY append_ts DESC, kafka_partition DESC, kafka_offset DESC) AS rn
+      FROM cat WHERE is_valid AND append_ts <= TIMESTAMPTZ '2025-03-09 00:00:00+00')
+WHERE rn = 1""")
+
+
+def _release_diff_sql() -> str:
+    diffs = ", ".join(f"CASE WHEN a.{f} IS DISTINCT FROM b.{f} THEN '{f}' END" for f in STOPS_FIELDS)
+    latest = LATEST_STOPS_SQL.split("\n", 0)[0]
+    body = latest[latest.index("SELECT stop_id, stop_code"):]
+    return latest[:latest.index("SELECT stop_id, stop_code")].rstrip() + f""", latest AS (
+{body}
+)
+SELECT coalesce(a.stop_id, b.stop_id) AS stop_id,
+       CASE WHEN a.stop_id IS NULL THEN 'added' WHEN b.stop_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN a.stop_id IS NULL OR b.stop_id IS NULL THEN []::VARCHAR[]
+            ELSE list_sort(list_filter([{diffs}], lambda x: x IS NOT NULL)) END AS changed_fields
+FROM stops a FULL OUTER JOIN latest b ON a.stop_id = b.stop_id
+WHERE a.stop_id IS NULL OR b.stop_id IS NULL
+   OR len(list_filter([{diffs}], lambda x: x IS NOT NULL)) > 0"""
+
+
+STOPS_RELEASE_DIFF_SQL = _release_diff_sql()
+
+CATALOG_REFERENTIAL_INTEGRITY_SQL = """
+WITH """ + __import__("headway.plans.silver", fromlist=["x"]).PARSED_POSITIONS_SQL.strip() + """
+SELECT 'stop_times_unknown_stop' AS "check",
+       (SELECT count(*) FROM stop_times WHERE stop_id NOT IN (SELECT stop_id FROM stops)) AS n
+UNION ALL SELECT 'stop_times_conflicting_key',
+       (SELECT count(*) FROM (SELECT trip_id, stop_sequence FROM (SELECT DISTINCT * FROM stop_times)
+                              GROUP BY 1, 2 HAVING count(*) > 1))
+UNION ALL SELECT 'stop_times_repeated_line',
+       (SELECT count(*) FROM stop_times) - (SELECT count(*) FROM (SELECT DISTINCT * FROM stop_times))
+UNION ALL SELECT 'stops_unserved', (SELECT count(*) FROM stops WHERE stop_id NOT IN (SELECT stop_id FROM stop_times))
+UNION ALL SELECT 'stops_bad_coordinates', (SELECT count(*) FROM (SELECT """ + _COORD.format(c="stop_lat") + """ AS la, """ + _COORD.format(c="stop_lon") + """ AS lo FROM stops)
+                                           WHERE la IS NULL OR lo IS NULL OR isnan(la) OR isnan(lo))
+UNION ALL SELECT 'feed_trips_unscheduled',
+       (SELECT count(DISTINCT tripId) FROM parsed WHERE is_valid AND tripId IS NOT NULL
+          AND tripId NOT IN (SELECT trip_id FROM stop_times))
+UNION ALL SELECT 'feed_routes_unknown',
+       (SELECT count(DISTINCT routeId) FROM parsed WHERE is_valid AND routeId IS NOT NULL
+          AND routeId NOT IN (SELECT route_id FROM routes))
+"""
+
+
+def _backfill_sql() -> str:
+    from headway.plans import silver as S
+    t = S._SILVER_ROWS_TEMPLATE
+    st2 = t[t.index("), st2 AS ("):t.index("), stop_lookup AS (")]
+    arr_s = t[t.index("CASE WHEN s.m[2] = '24:00:00'"):t.index(" AS arr_s,") + len(" AS arr_s,")]
+    arr_s = arr_s.replace("s.m[2]", "s.arrival_time")
+    lat = t[t.index("CASE WHEN trim(stop_lat"):t.index(" AS lat,")]
+    lon = t[t.index("CASE WHEN trim(stop_lon"):t.index(" AS lon\n")]
+    dist = t[t.index("2 * 6371000 * atan2("):t.index(" AS dist")]
+
+    def last_per_instant(topic: str, keys: str, cols: str) -> str:
+        return f"""SELECT {keys}, append_ts AS v_ts, {cols} FROM (
+    SELECT *, row_number() OVER (PARTITION BY {keys}, append_ts ORDER BY kafka_partition DESC, kafka_offset DESC) AS rn
+    FROM cat WHERE is_valid AND topic = '{topic}') WHERE rn = 1"""
+
+    return _catalog_sql("").rstrip() + ", " + S.PARSED_POSITIONS_SQL.strip() + f""", st_v AS (
+  {last_per_instant('cat_stop_times', 'trip_id, stop_sequence', 'stop_id, arrival_time')}
+), sp_v AS (
+  {last_per_instant('cat_stops', 'stop_id', 'stop_name, stop_lat, stop_lon')}
+), rt_v AS (
+  {last_per_instant('cat_routes', 'route_id', 'route_long_name')}
+), kept AS (
+  SELECT * FROM parsed WHERE is_valid AND currentStatus IS DISTINCT FROM 'IN_TRANSIT_TO'
+), st AS (
+  SELECT k.*, s.trip_id IS NOT NULL AS matched, s.stop_id AS st_stop, s.arrival_time AS st_arrival,
+         {arr_s}
+         CASE WHEN regexp_full_match(k."timestamp", '[+-]?[0-9]+') THEN TRY_CAST(k."timestamp" AS BIGINT) END AS ts_n
+  FROM kept k ASOF LEFT JOIN st_v s
+    ON k.tripId = s.trip_id AND CAST(k.currentStopSequence AS VARCHAR) = s.stop_sequence AND k.append_ts >= s.v_ts
+{st2}), with_stop AS (
+  SELECT st2.*, sp.stop_id IS NOT NULL AS stop_found, sp.stop_name AS stopName, {lat} AS stopLat, {lon} AS stopLon
+  FROM st2 ASOF LEFT JOIN sp_v sp ON st2.stopId = sp.stop_id AND st2.append_ts >= sp.v_ts
+), enriched AS (
+  SELECT w.*, r.route_long_name AS routeName,
+         {dist.replace('sp.lat', 'stopLat').replace('sp.lon', 'stopLon')} AS dist
+  FROM with_stop w ASOF LEFT JOIN rt_v r ON w.routeId = r.route_id AND w.append_ts >= r.v_ts
+)
+SELECT id, currentStatus, currentStopSequence, occupancyStatus, latitude, longitude, speed, "timestamp",
+       routeId, startDate, startTime, tripId, vehicleId, delay, stopId, stopName, routeName, stopLat, stopLon,
+       coalesce(NOT isnan(dist) AND dist > 500, false) AS anomaly
+FROM enriched"""
+
+
+SILVER_BACKFILL_AS_OF_SQL = _backfill_sql()

@@ -212,3 +212,50 @@ FROM lagged WHERE prev_ts IS NOT NULL""",
     """SELECT routeId, startDate, count(*) AS n_headways, count_if(arrival_ts - prev_ts < 60) AS n_bunched,
        count_if(arrival_ts - prev_ts < 60) / count(*) AS bunched_share
 FROM lagged WHERE prev_ts IS NOT NULL GROUP BY 1, 2""")
+
+DELAY_SUMMARY_SLIDING_SQL = _reports_sql(f"""
+, windowed AS (
+  SELECT routeId, service_delay, CAST(floor(ts_n / 900) * 900 AS BIGINT) - 900 * k AS ws
+  FROM rows, range(0, 4) AS t(k) WHERE service_delay IS NOT NULL AND routeId IS NOT NULL
+)
+SELECT routeId, make_timestamp(ws * 1000000) AS window_start, count(*) AS n, avg(service_delay) AS mean_delay,
+       min(service_delay) AS min_delay, max(service_delay) AS max_delay,
+       {_nr('service_delay', 1, 2)} AS median_delay, {_nr('service_delay', 9, 10)} AS p90_delay
+FROM windowed GROUP BY routeId, ws""")
+
+SEGMENT_TRAVEL_TIMES_SQL = _reports_sql("""
+, base AS (
+  SELECT tripId, startDate, currentStopSequence AS seq, ts_n AS ts, stopId, routeId,
+         CASE WHEN regexp_full_match(st_arrival, '[0-9]+:[0-5][0-9]:[0-5][0-9]')
+              THEN CAST(split_part(st_arrival, ':', 1) AS BIGINT) * 3600 + CAST(split_part(st_arrival, ':', 2) AS BIGINT) * 60
+                   + CAST(split_part(st_arrival, ':', 3) AS BIGINT) END AS sched
+  FROM rows WHERE currentStatus = 'STOPPED_AT' AND stopId IS NOT NULL AND tripId IS NOT NULL AND startDate IS NOT NULL
+    AND routeId IS NOT NULL AND currentStopSequence IS NOT NULL AND ts_n IS NOT NULL
+), arrivals AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tripId, startDate, seq
+                                              ORDER BY ts, stopId, routeId, sched NULLS FIRST) AS rn FROM base)
+  WHERE rn = 1
+), seg AS (
+  SELECT a.routeId, a.stopId AS from_stop_id, b.stopId AS to_stop_id, b.ts - a.ts AS observed_s,
+         b.sched - a.sched AS scheduled_s
+  FROM arrivals a JOIN arrivals b ON a.tripId = b.tripId AND a.startDate = b.startDate AND b.seq = a.seq + 1
+)
+SELECT routeId, from_stop_id, to_stop_id, count(*) AS n,
+       list_sort(list(observed_s))[(count(observed_s) + 1) // 2] AS median_observed_s,
+       list_sort(list(scheduled_s) FILTER (WHERE scheduled_s IS NOT NULL))[(count(scheduled_s) + 1) // 2]
+         AS median_scheduled_s
+FROM seg GROUP BY 1, 2, 3""")
+
+DELAY_OUTLIERS_ROBUST_SQL = _reports_sql(f"""
+, base AS (
+  SELECT id, "timestamp", routeId, CAST({_LOCAL_HOUR} AS INTEGER) AS local_hour, service_delay FROM rows
+  WHERE routeId IS NOT NULL AND service_delay IS NOT NULL
+), med AS (
+  SELECT routeId, local_hour, {_nr('service_delay', 1, 2)} AS med FROM base GROUP BY 1, 2
+), dev AS (
+  SELECT b.*, m.med, abs(b.service_delay - m.med) AS absdev FROM base b JOIN med m USING (routeId, local_hour)
+), mad AS (
+  SELECT routeId, local_hour, {_nr('absdev', 1, 2)} AS mad FROM dev GROUP BY 1, 2
+)
+SELECT id, "timestamp", routeId, local_hour, service_delay, med, mad
+FROM dev JOIN mad USING (routeId, local_hour) WHERE mad > 0 AND absdev > 5 * mad""")

@@ -193,6 +193,7 @@ _SILVER_ROWS_TEMPLATE = """, schedule AS (
   FROM stops
 ), enriched AS (
   SELECT st2.*, sp.stop_name AS stopName, sp.lat AS stopLat, sp.lon AS stopLon, r.route_long_name AS routeName,
+         sp.stop_id IS NOT NULL AS stop_found, r.route_id IS NOT NULL AS route_found,
          2 * 6371000 * atan2(sqrt(pow(sin(radians(sp.lat - latitude) / 2), 2)
                                   + cos(radians(latitude)) * cos(radians(sp.lat))
                                     * pow(sin(radians(sp.lon - longitude) / 2), 2)),
@@ -244,3 +245,22 @@ OVERSPEED_FLAGS_SQL = SILVER_ROWS_SQL + """
 SELECT id, "timestamp", vehicleId, routeId, speed, coalesce(NOT isnan(speed) AND speed * 3.6 > 120, false) AS overspeed
 FROM rows
 """
+
+STOP_DISTANCE_SQL = SILVER_ROWS_SQL + """
+SELECT id, "timestamp", stopId, anomaly, dist AS distance_m FROM rows
+"""
+
+SILVER_FUNNEL_COUNTS_SQL = SILVER_ROWS_SQL + """, totals AS (
+  SELECT (SELECT count(*) FROM vehicle_messages) AS messages,
+         (SELECT count_if(is_valid) FROM parsed) AS valid,
+         count(*) AS silver, count_if(currentStatus IS NULL) AS null_status,
+         count_if(matched) AS stop_time_matched, count_if(matched AND stopId IS NULL) AS stop_id_lost,
+         count_if(stop_found) AS stop_found,
+         count_if(stop_found AND (stopLat IS NULL OR stopLon IS NULL)) AS stop_without_coordinates,
+         count_if(route_found) AS route_matched, count_if(delay IS NOT NULL) AS delay_set,
+         count_if(anomaly) AS anomalies
+  FROM rows
+)
+SELECT stage, n FROM totals UNPIVOT (n FOR stage IN (messages, valid, silver, null_status, stop_time_matched,
+  stop_id_lost, stop_found, stop_without_coordinates, route_matched, delay_set, anomalies))
+"""

@@ -344,3 +344,40 @@ SELECT make_timestamp(CAST(floor(epoch_us(append_ts) / 3600000000) AS BIGINT) *
        max(CASE WHEN ts < watermark THEN watermark - ts END) AS max_behind_s
 FROM marked GROUP BY 1""".replace("\n, marked AS", ", marked AS", 1).replace(
     "WITH ", "WITH ", 1))
+
+MESSAGE_KIND_CENSUS_SQL = _position_sql("""
+, kinds AS (
+  SELECT p.append_ts,
+         CASE WHEN p.is_valid THEN 'vehicle'
+              WHEN json_type(m.v, '$.id') = 'VARCHAR' AND json_type(m.v, '$.tripUpdate') = 'OBJECT' THEN 'trip_update'
+              WHEN json_type(m.v, '$.id') = 'VARCHAR' AND json_type(m.v, '$.alert') = 'OBJECT' THEN 'alert'
+              WHEN json_type(m.v, '$.id') = 'VARCHAR' THEN 'other_entity'
+              ELSE 'malformed' END AS kind
+  FROM parsed p JOIN parsed_msgs m USING (kafka_partition, kafka_offset)
+)
+SELECT make_timestamp(CAST(floor(epoch_us(append_ts) / 3600000000) AS BIGINT) * 3600000000) AS hour, kind,
+       count(*) AS n
+FROM kinds GROUP BY 1, 2""".replace("\n, kinds AS", ", kinds AS", 1))
+
+NEAREST_STOP_MATCH_SQL = _deduped_sql("""
+, pts AS (SELECT kafka_partition, kafka_offset, latitude, longitude FROM deduped
+          WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+st AS (
+  SELECT stop_id, TRY_CAST(trim(stop_lat) AS DOUBLE) AS lat, TRY_CAST(trim(stop_lon) AS DOUBLE) AS lon FROM stops
+  WHERE regexp_full_match(trim(stop_lat), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+    AND regexp_full_match(trim(stop_lon), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+), pairs AS (
+  SELECT p.kafka_partition, p.kafka_offset, s.stop_id,
+         2 * 6371000 * atan2(sqrt(pow(sin(radians(s.lat - p.latitude) / 2), 2)
+                                  + cos(radians(p.latitude)) * cos(radians(s.lat))
+                                    * pow(sin(radians(s.lon - p.longitude) / 2), 2)),
+                             sqrt(1 - (pow(sin(radians(s.lat - p.latitude) / 2), 2)
+                                  + cos(radians(p.latitude)) * cos(radians(s.lat))
+                                    * pow(sin(radians(s.lon - p.longitude) / 2), 2)))) AS d
+  FROM pts p JOIN st s ON abs(s.lat - p.latitude) < 0.01 AND abs(s.lon - p.longitude) < 0.02
+), best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY kafka_partition, kafka_offset ORDER BY d, stop_id) AS rn
+                 FROM pairs WHERE d <= 500) WHERE rn = 1
+)
+SELECT p.kafka_partition, p.kafka_offset, b.stop_id AS nearest_stop_id, b.d AS distance_m
+FROM pts p LEFT JOIN best b USING (kafka_partition, kafka_offset)""".replace("\n, pts AS", ", pts AS", 1))

@@ -89,3 +89,17 @@ def read_current(spark: SparkSession, out: str) -> DataFrame:
     version = spark.read.parquet(f"{out}/_current").first()[0]
     return (spark.read.parquet(f"{out}/table/version={version}").filter("_silver")
             .select(*SILVER_COLUMNS))
+
+
+# Reference SQL (DuckDB dialect): the merged table equals the silver rows of
+# the first copy of every report.
+def _merged_sql() -> str:
+    from headway.plans.silver import DEDUPED_SILVER_ROWS_SQL
+    return DEDUPED_SILVER_ROWS_SQL + """
+SELECT id, currentStatus, currentStopSequence, occupancyStatus, latitude, longitude, speed, "timestamp",
+       routeId, startDate, startTime, tripId, vehicleId, delay, stopId, stopName, routeName, stopLat, stopLon,
+       anomaly
+FROM rows"""
+
+
+SILVER_DEDUP_MERGE_SQL = _merged_sql()

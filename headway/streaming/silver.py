@@ -163,3 +163,17 @@ def vehicle_silver_changelog_stream(spark: SparkSession, folder: str, output: st
         return q
     q.awaitTermination()
     return spark.read.schema(_silver_schema()).parquet(f"{out}/silver").select(*SILVER_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for the final tables of three streams;
+# tests compare the drained streams with it.
+def _dedup_silver_sql(select: str) -> str:
+    from headway.plans.silver import DEDUPED_SILVER_ROWS_SQL
+    return DEDUPED_SILVER_ROWS_SQL + "\n" + select
+
+
+LIVE_ANOMALY_FEED_SQL = _dedup_silver_sql("""
+SELECT id, vehicleId, routeId, routeName, stopId, stopName, "timestamp", latitude, longitude, dist AS distance_m
+FROM rows WHERE anomaly""")
+
+TOPIC_MIRROR_SQL = "SELECT msg_key, msg_value FROM vehicle_messages"
