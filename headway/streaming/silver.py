@@ -14,7 +14,7 @@ from headway.operators.positions import drop_in_transit, valid_positions
 from headway.schemas import SILVER_COLUMNS, TOPIC_ANOMALIES, TOPIC_ENRICHED
 from headway.session import run_folder
 from headway.sources.tables import Tables
-from headway.streaming.io import table_stream, trigger_args
+from headway.streaming.io import read_topic_stream, table_stream, trigger_args
 
 DEDUPE_HORIZON = "3 hours"
 
@@ -31,18 +31,26 @@ def enrich_stream(positions: DataFrame, stop_times: DataFrame, stops: DataFrame,
             .transform(lambda d: enrich_routes(d, routes)))
 
 
-def silver_stream_rows(spark: SparkSession, folder: str) -> DataFrame:
+def message_stream(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
+    """The raw topic as a stream: a landing folder of message files when
+    ``source`` is given, else the landed table of ``folder``."""
+    if source is None:
+        return table_stream(spark, folder, "vehicle_messages")
+    return read_topic_stream(spark, source).repartition(spark.sparkContext.defaultParallelism)
+
+
+def silver_stream_rows(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    pos = drop_in_transit(valid_positions(table_stream(spark, folder, "vehicle_messages")))
+    pos = drop_in_transit(valid_positions(message_stream(spark, folder, source)))
     return project_silver(enrich_stream(pos, t.stop_times, t.stops, t.routes))
 
 
 def vehicle_silver_stream(spark: SparkSession, folder: str, output: str | None = None,
-                          once: bool = True) -> DataFrame:
+                          once: bool = True, source: str | None = None) -> DataFrame:
     """Append silver rows continuously to a Parquet table; the file sink's
     log and the checkpoint make restarts exactly-once.  Returns the table."""
     out = output or run_folder(spark, "vehicle_silver_stream")
-    q = (silver_stream_rows(spark, folder).writeStream.format("parquet").outputMode("append")
+    q = (silver_stream_rows(spark, folder, source).writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", f"{out}/_checkpoint").option("path", f"{out}/table")
          .trigger(**trigger_args(once)).start())
     if not once:
@@ -116,11 +124,12 @@ def live_anomaly_feed(spark: SparkSession, folder: str, output: str | None = Non
     return spark.read.parquet(f"{out}/alerts")
 
 
-def topic_mirror(spark: SparkSession, folder: str, output: str | None = None, once: bool = True) -> DataFrame:
+def topic_mirror(spark: SparkSession, folder: str, output: str | None = None, once: bool = True,
+                 source: str | None = None) -> DataFrame:
     """Copy every message, key and value unchanged, to a mirror folder; the
     checkpoint makes the copy resume where it stopped, without repeats."""
     out = output or run_folder(spark, "topic_mirror")
-    q = (table_stream(spark, folder, "vehicle_messages").select("msg_key", "msg_value")
+    q = (message_stream(spark, folder, source).select("msg_key", "msg_value")
          .writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", f"{out}/_checkpoint").option("path", f"{out}/mirror")
          .trigger(**trigger_args(once)).start())

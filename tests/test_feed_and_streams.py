@@ -96,3 +96,28 @@ def test_anomaly_routing_partitions_silver(spark, data_root, scratch_dir):
     assert msgs.count() == silver.count()
     anomalies = msgs.filter(F.col("topic") == "gtfs_anomalies").count()
     assert anomalies == silver.filter("anomaly").count()
+
+
+def test_restart_while_topic_grows(spark, data_root, scratch_dir):
+    """Stop after part of the topic has landed, restart after the rest has
+    landed in the same folder: the final table equals one batch pass, with
+    nothing lost or repeated."""
+    folder = os.path.join(data_root, "sf0.001")
+    msgs = spark.read.parquet(f"{folder}/vehicle_messages.parquet")
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    msgs.filter("kafka_partition < 2").write.parquet(landing)
+    first = S.vehicle_silver_stream(spark, folder, output=out, source=landing)
+    n_first = first.count()
+    assert n_first > 0
+    msgs.filter("kafka_partition >= 2").write.mode("append").parquet(landing)
+    final = S.vehicle_silver_stream(spark, folder, output=out, source=landing)
+    assert final.count() > n_first
+    assert _multiset(final) == _multiset(vehicle_silver_batch(spark, folder))
+
+
+def test_latest_state_stream_equals_batch(spark, data_root, scratch_dir):
+    from headway.plans.vehicles import vehicle_latest_state
+    from headway.streaming.windows import vehicle_latest_state_stream
+    folder = os.path.join(data_root, "sf0.001")
+    assert _multiset(vehicle_latest_state_stream(spark, folder, output=scratch_dir)) == \
+        _multiset(vehicle_latest_state(spark, folder))
