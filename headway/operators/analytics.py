@@ -210,12 +210,14 @@ def stop_visits(rows: DataFrame) -> DataFrame:
         F.min(signed_long("timestamp")).alias("arrival_ts"))
 
 
-def stop_headways(rows: DataFrame) -> DataFrame:
-    """Time between consecutive visits of one route at one stop."""
-    w = Window.partitionBy("routeId", "stopId").orderBy("arrival_ts", "tripId", "startDate")
+def stop_headways(rows: DataFrame, bucket_s: int = 86400) -> DataFrame:
+    """Time between consecutive visits of one route at one stop.  Visits are
+    ordered inside daily buckets, so a busy stop is spread over many tasks."""
+    from headway.operators.sequence import with_previous
     visits = stop_visits(rows)
-    return (visits.select("*", F.lag("tripId").over(w).alias("prev_tripId"),
-                          F.lag("arrival_ts").over(w).alias("prev_ts"))
+    paired = with_previous(visits, ["routeId", "stopId"], ["arrival_ts", "tripId", "startDate"],
+                           F.floor(F.col("arrival_ts") / bucket_s), [], prefix="_p_")
+    return (paired.withColumnRenamed("_p_tripId", "prev_tripId").withColumnRenamed("_p_arrival_ts", "prev_ts")
             .filter(F.col("prev_ts").isNotNull())
             .select("routeId", "stopId", "tripId", "startDate", "arrival_ts", "prev_tripId",
                     (F.col("arrival_ts") - F.col("prev_ts")).alias("headway_s")))

@@ -11,26 +11,35 @@ a busy key is split by adaptive skew handling like any other join key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from headway.functions.text import parse_coordinate
 from headway.operators.catalogs import ORDER, versions
 from headway.operators.enrich import apply_route_rules, apply_stop_rules, apply_stop_time_rules
 from headway.operators.joins import broadcast_if_small
+from headway.operators.sequence import with_previous
 from headway.schemas import CATALOG_KEYS, TOPIC_ROUTES, TOPIC_STOP_TIMES, TOPIC_STOPS
 
 
-def version_intervals(parsed: DataFrame, topic: str) -> DataFrame:
+def version_intervals(parsed: DataFrame, topic: str, bucket_s: int = 86400) -> DataFrame:
     """Valid versions of ``topic`` with ``_from`` and ``_to`` (exclusive,
     null for the current version).  Versions replaced at the same instant
-    get an empty interval and are dropped."""
+    get an empty interval and are dropped.
+
+    The next version of a key is its previous one in reversed message
+    order, found inside daily buckets, so a key with many versions is not
+    ordered in one task."""
     keys = CATALOG_KEYS[topic]
-    w = Window.partitionBy(*keys).orderBy(*ORDER)
-    return (versions(parsed, topic)
-            .withColumn("_to", F.lead("append_ts").over(w))
+    us = F.unix_micros("append_ts")
+    rev = (versions(parsed, topic)
+           .withColumn("_r1", -us).withColumn("_r2", -F.col("kafka_partition"))
+           .withColumn("_r3", -F.col("kafka_offset")))
+    nxt = with_previous(rev, keys, ["_r1", "_r2", "_r3"], -F.floor(us / (bucket_s * 1_000_000)), [],
+                        prefix="_next")
+    return (nxt.withColumn("_to", F.timestamp_micros(-F.col("_next_r1")))
             .withColumnRenamed("append_ts", "_from")
             .filter(F.col("_to").isNull() | (F.col("_to") > F.col("_from")))
-            .drop("kafka_partition", "kafka_offset"))
+            .drop("kafka_partition", "kafka_offset", "_r1", "_r2", "_r3", "_next_r1", "_next_r2", "_next_r3"))
 
 
 def _in_force(prefix: str):
