@@ -259,3 +259,7 @@ DELAY_OUTLIERS_ROBUST_SQL = _reports_sql(f"""
 )
 SELECT id, "timestamp", routeId, local_hour, service_delay, med, mad
 FROM dev JOIN mad USING (routeId, local_hour) WHERE mad > 0 AND absdev > 5 * mad""")
+
+BUSIEST_STOPS_APPROX_SQL = (__import__("headway.plans.silver", fromlist=["x"]).SILVER_ROWS_SQL + """
+SELECT stopId, count(*) AS n_approx FROM rows WHERE stopId IS NOT NULL
+GROUP BY 1 ORDER BY n_approx DESC, stopId LIMIT 20""")

@@ -381,3 +381,13 @@ st AS (
 )
 SELECT p.kafka_partition, p.kafka_offset, b.stop_id AS nearest_stop_id, b.d AS distance_m
 FROM pts p LEFT JOIN best b USING (kafka_partition, kafka_offset)""".replace("\n, pts AS", ", pts AS", 1))
+
+VEHICLE_TRAJECTORIES_SQL = _deduped_sql(f"""
+SELECT vehicleId, startDate, CAST(count(*) AS INTEGER) AS n_points,
+       list(ts ORDER BY ts, append_ts, kafka_partition, kafka_offset) AS ts,
+       list(latitude ORDER BY ts, append_ts, kafka_partition, kafka_offset) AS lat,
+       list(longitude ORDER BY ts, append_ts, kafka_partition, kafka_offset) AS lon
+FROM (SELECT *, {_TS} AS ts FROM deduped)
+WHERE vehicleId IS NOT NULL AND startDate IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+  AND ts IS NOT NULL
+GROUP BY 1, 2""")
