@@ -158,3 +158,34 @@ FROM ends e
 JOIN secs f ON f.trip_id = e.trip_id AND f.seq = e.first_seq
 JOIN secs l ON l.trip_id = e.trip_id AND l.seq = e.last_seq
 """
+
+_LINKS_CTE = """seqs AS (
+  SELECT DISTINCT trip_id, CAST(stop_sequence AS BIGINT) AS seq, stop_id FROM stop_times
+  WHERE regexp_full_match(stop_sequence, '[+-]?[0-9]+')
+), ranked AS (
+  SELECT *, dense_rank() OVER (PARTITION BY trip_id ORDER BY seq) AS r FROM seqs
+), links AS (
+  SELECT DISTINCT a.stop_id AS src, b.stop_id AS dst FROM ranked a JOIN ranked b
+    ON a.trip_id = b.trip_id AND b.r = a.r + 1
+  WHERE a.stop_id <> b.stop_id
+), nodes AS (SELECT DISTINCT stop_id AS node FROM stop_times)"""
+
+STOP_NETWORK_COMPONENTS_SQL = "WITH RECURSIVE " + _LINKS_CTE + """, undirected AS (
+  SELECT src, dst FROM links UNION SELECT dst, src FROM links
+), reach(a, b) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT r.a, u.dst FROM reach r JOIN undirected u ON r.b = u.src
+), comp AS (SELECT a AS stop_id, min(b) AS component_id FROM reach GROUP BY 1)
+SELECT stop_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM comp"""
+
+STOP_HOP_DISTANCE_SQL = "WITH RECURSIVE " + _LINKS_CTE + """, source AS (
+  SELECT stop_id AS node FROM stop_times GROUP BY 1 ORDER BY count(*) DESC, stop_id LIMIT 1
+), bfs(node, hops) AS (
+  SELECT node, 0 FROM source
+  UNION
+  SELECT l.dst, b.hops + 1 FROM bfs b JOIN links l ON l.src = b.node
+  WHERE b.hops < (SELECT count(*) FROM nodes)
+    AND l.dst NOT IN (SELECT node FROM source)
+)
+SELECT node AS stop_id, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY 1"""
