@@ -21,14 +21,14 @@ def snapshot_decode_audit(spark: SparkSession, folder: str) -> DataFrame:
     d = decode_feed_snapshots(snaps)
     ok = F.col("decodes")
 
-    def count_kind(kind: str):
-        return F.when(ok, F.size(F.filter("entities", lambda e: e["entity_kind"] == kind)))
+    def count_kind(flag: str):
+        return F.when(ok, F.size(F.filter("entities", lambda e: e[flag])))
 
     age = F.floor(F.unix_micros("fetched_at") / 1_000_000).cast("long") - F.col("header_ts")
     return d.select("snapshot_id", "http_status", ok.alias("decodes"),
                     F.when(ok, F.col("header_ts")).alias("header_ts"),
                     F.when(ok, F.size("entities")).alias("n_entities"),
-                    count_kind("vehicle").alias("n_vehicle"),
-                    count_kind("tripUpdate").alias("n_trip_update"),
-                    count_kind("alert").alias("n_alert"),
+                    count_kind("has_vehicle").alias("n_vehicle"),
+                    count_kind("has_trip_update").alias("n_trip_update"),
+                    count_kind("has_alert").alias("n_alert"),
                     F.when(ok, age).alias("feed_age_s"))

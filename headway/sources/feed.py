@@ -32,6 +32,9 @@ ENTITY_TYPE = T.StructType([
     T.StructField("entity_id", T.StringType()),
     T.StructField("entity_kind", T.StringType()),
     T.StructField("msg_value", T.StringType()),
+    T.StructField("has_vehicle", T.BooleanType()),
+    T.StructField("has_trip_update", T.BooleanType()),
+    T.StructField("has_alert", T.BooleanType()),
 ])
 DECODED_FIELDS = [
     T.StructField("decodes", T.BooleanType()),
@@ -66,7 +69,9 @@ def _decode_one(cls, payload):
     for i, ent in enumerate(msg.entity):
         kind = next((json_name for field, json_name in ENTITY_KINDS if ent.HasField(field)), None)
         text = json.dumps(json_format.MessageToDict(ent), ensure_ascii=False, separators=(",", ":"))
-        entities.append({"entity_index": i, "entity_id": ent.id, "entity_kind": kind, "msg_value": text})
+        entities.append({"entity_index": i, "entity_id": ent.id, "entity_kind": kind, "msg_value": text,
+                         "has_vehicle": ent.HasField("vehicle"), "has_trip_update": ent.HasField("trip_update"),
+                         "has_alert": ent.HasField("alert")})
     return True, header_ts, entities
 
 
@@ -97,7 +102,10 @@ def explode_entities(decoded: DataFrame, keys: list[str]) -> DataFrame:
     decode gives one row with ``entity_index = -1`` and ``decode_failed``."""
     failed = F.array(F.struct(F.lit(-1).alias("entity_index"), F.lit(None).cast("string").alias("entity_id"),
                               F.lit(None).cast("string").alias("entity_kind"),
-                              F.lit(None).cast("string").alias("msg_value")))
+                              F.lit(None).cast("string").alias("msg_value"),
+                              F.lit(None).cast("boolean").alias("has_vehicle"),
+                              F.lit(None).cast("boolean").alias("has_trip_update"),
+                              F.lit(None).cast("boolean").alias("has_alert")))
     items = F.when(F.col("decodes"), F.col("entities")).otherwise(failed)
     return (decoded.select(*keys, F.explode(items).alias("e"), (~F.col("decodes")).alias("decode_failed"))
             .select(*keys, "e.entity_index", "e.entity_id", "e.entity_kind", "e.msg_value", "decode_failed"))
