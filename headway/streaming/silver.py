@@ -143,25 +143,22 @@ def vehicle_silver_changelog_stream(spark: SparkSession, folder: str, output: st
                                     once: bool = True) -> DataFrame:
     """Silver enrichment against catalogs that change while the job runs.
 
-    Both topics are read as one stream.  Each micro-batch adds its valid
-    catalog versions to a state table (one version of the table per batch,
-    so a replayed batch rebuilds the same state) and enriches its positions
-    as of their append time against every version stored so far.  Catalog
+    Both topics are read as one stream.  Each micro-batch writes its valid
+    catalog versions to its own folder of a state table (a replayed batch
+    rewrites only its folder) and enriches its positions as of their append
+    time against every version stored by it and earlier batches.  Catalog
     messages produce no rows; a position is never revisited.
     """
     out = output or run_folder(spark, "vehicle_silver_changelog_stream")
     messages = table_stream(spark, folder, "vehicle_messages").unionByName(
         table_stream(spark, folder, "catalog_messages"))
+    state = f"{out}/_catalog_state"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         cat = parse_catalog_messages(batch.filter(F.col("topic").startswith("cat_"))).filter("is_valid")
-        state_path = f"{out}/_catalog_state/batch={batch_id}"
-        if batch_id > 0:
-            previous = s.read.parquet(f"{out}/_catalog_state/batch={batch_id - 1}")
-            cat = previous.unionByName(cat)
-        cat.drop("msg_value").write.mode("overwrite").parquet(state_path)
-        versions = s.read.parquet(state_path)
+        cat.drop("msg_value").write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+        versions = s.read.parquet(state).filter(F.col("batch") <= batch_id).drop("batch")
         pos = drop_in_transit(valid_positions(batch.filter(~F.col("topic").startswith("cat_"))))
         rows = project_silver(enrich_as_of(pos, versions))
         rows.write.mode("overwrite").parquet(f"{out}/silver/batch={batch_id}")
