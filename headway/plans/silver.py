@@ -74,7 +74,8 @@ def silver_funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
     totals = t.vehicle_messages.agg(F.count(F.lit(1)).alias("messages"))
     stages = ["messages", "valid", "silver", "null_status", "stop_time_matched", "stop_id_lost",
               "stop_found", "stop_without_coordinates", "route_matched", "delay_set", "anomalies"]
-    both = counts.crossJoin(totals)
+    # Two one-row totals side by side: joined on a constant key.
+    both = counts.withColumn("_k", F.lit(0)).join(totals.withColumn("_k", F.lit(0)), "_k")
     pairs = ", ".join(f"'{s_}', `{s_}`" for s_ in stages)
     return both.select(F.expr(f"stack({len(stages)}, {pairs}) AS (stage, n)")).select(
         "stage", F.col("n").cast("long"))
