@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from headway.functions.text import parse_coordinate
-from headway.operators.catalogs import ORDER, versions
+from headway.operators.catalogs import versions
 from headway.operators.enrich import apply_route_rules, apply_stop_rules, apply_stop_time_rules
 from headway.operators.joins import broadcast_if_small
 from headway.operators.sequence import with_previous
