@@ -18,47 +18,45 @@ from headway.schemas import POSITION_COLUMNS
 META_COLUMNS = ["kafka_partition", "kafka_offset", "append_ts", "topic", "msg_key", "msg_value"]
 ORDER_COLUMNS = ["kafka_partition", "kafka_offset", "append_ts"]
 
-_STRING_FIELDS = {
-    "currentStatus": "$.vehicle.currentStatus",
-    "occupancyStatus": "$.vehicle.occupancyStatus",
-    "timestamp": "$.vehicle.timestamp",
-    "routeId": "$.vehicle.trip.routeId",
-    "startDate": "$.vehicle.trip.startDate",
-    "startTime": "$.vehicle.trip.startTime",
-    "tripId": "$.vehicle.trip.tripId",
-    "vehicleId": "$.vehicle.vehicle.id",
-}
-_DOUBLE_FIELDS = {
-    "latitude": "$.vehicle.position.latitude",
-    "longitude": "$.vehicle.position.longitude",
-    "speed": "$.vehicle.position.speed",
-}
-_OBJECT_FIELDS = ["$.vehicle.position", "$.vehicle.trip", "$.vehicle.vehicle"]
-_SEQUENCE = "$.vehicle.currentStopSequence"
+# Declared text and decimal leaves of a vehicle position.
+_STRING_FIELDS = ("currentStatus", "occupancyStatus", "timestamp", "routeId", "startDate", "startTime",
+                  "tripId", "vehicleId")
+_DOUBLE_FIELDS = ("latitude", "longitude", "speed")
 _NUMERIC_WORDS = r"^(NaN|[+-]?Infinity)$"
 _INT_MIN, _INT_MAX = -2147483648, 2147483647
 
 
-_PATHS = {
-    "id": "$.id",
-    "vehicle": "$.vehicle",
-    "position": "$.vehicle.position",
-    "trip": "$.vehicle.trip",
-    "descriptor": "$.vehicle.vehicle",
-    "currentStopSequence": _SEQUENCE,
-    **_STRING_FIELDS,
-    **_DOUBLE_FIELDS,
+# Each JSON object level is cast once to a struct of VARIANT fields; the
+# leaves are then small variants whose kind and text are cheap to read.
+_TOP_STRUCT = "struct<id: variant, vehicle: variant>"
+_VEHICLE_STRUCT = ("struct<currentStatus: variant, currentStopSequence: variant, occupancyStatus: variant, "
+                   "position: variant, timestamp: variant, trip: variant, vehicle: variant>")
+_OBJECTS = {
+    "position": ("_pos", "struct<latitude: variant, longitude: variant, speed: variant>"),
+    "trip": ("_trip", "struct<routeId: variant, startDate: variant, startTime: variant, tripId: variant>"),
+    "descriptor": ("_desc", "struct<id: variant>"),
 }
-
-
-def _leaf_columns(v: Column) -> list[Column]:
-    """Kind and text of every declared path, each looked up once."""
-    cols = []
-    for name, path in _PATHS.items():
-        leaf = J.at(v, path)
-        cols.append(F.schema_of_variant(leaf).alias(f"_k_{name}"))
-        if name not in ("vehicle", "position", "trip", "descriptor"):
-            cols.append(F.try_variant_get(leaf, "$", "string").alias(f"_t_{name}"))
+_LEAVES = {
+    "id": "_id", "currentStatus": "_vs.currentStatus", "currentStopSequence": "_vs.currentStopSequence",
+    "occupancyStatus": "_vs.occupancyStatus", "timestamp": "_vs.timestamp",
+    "latitude": "_pos.latitude", "longitude": "_pos.longitude", "speed": "_pos.speed",
+    "routeId": "_trip.routeId", "startDate": "_trip.startDate", "startTime": "_trip.startTime",
+    "tripId": "_trip.tripId", "vehicleId": "_desc.id",
+}
+_RAW_OBJECTS = {"position": "_vs.position", "trip": "_vs.trip", "descriptor": "_vs.vehicle"}
+
+
+def _leaf_columns() -> list[Column]:
+    """Object checks, and kind and text of every declared leaf."""
+    cols = [F.col("_vs").isNotNull().alias("_ok_vehicle")]
+    for name, raw in _RAW_OBJECTS.items():
+        r = F.col(raw)
+        cols.append((r.isNull() | F.is_variant_null(r) | F.col(_OBJECTS[name][0]).isNotNull())
+                    .alias(f"_ok_{name}"))
+    for name, path in _LEAVES.items():
+        leaf = F.col(path)
+        cols += [F.schema_of_variant(leaf).alias(f"_k_{name}"),
+                 F.try_variant_get(leaf, "$", "string").alias(f"_t_{name}")]
     return cols
 
 
@@ -92,10 +90,9 @@ def _sequence_field() -> tuple[Column, Column]:
 def _position_columns() -> tuple[dict[str, Column], Column]:
     """Flat position fields and the validity test, over the leaf columns."""
     id_ok = J.is_string(F.col("_k_id"))
-    checks = [id_ok, J.is_object(F.col("_k_vehicle"))]
+    checks = [id_ok, F.col("_ok_vehicle")]
     for name in ("position", "trip", "descriptor"):
-        k = F.col(f"_k_{name}")
-        checks.append(J.missing(k) | J.is_object(k))
+        checks.append(F.col(f"_ok_{name}"))
     values = {"id": F.when(id_ok, F.col("_t_id"))}
     seq_ok, values["currentStopSequence"] = _sequence_field()
     checks.append(seq_ok)
@@ -122,9 +119,14 @@ def parse_positions(messages: DataFrame, keep_variant: bool = False, keep_raw: b
     """
     wanted = META_COLUMNS if keep_raw else ORDER_COLUMNS
     meta = [c for c in wanted if c in messages.columns]
-    parsed = messages.select(*meta, J.parse(F.col("msg_value")).alias("_v"))
-    leaf_struct = F.struct(*[F.col(c) for c in meta], F.col("_v"), *_leaf_columns(F.col("_v")))
-    leaves = parsed.select(F.inline(F.array(leaf_struct)))
+    m = [F.col(c) for c in meta]
+    parsed = messages.select(*m, J.parse(F.col("msg_value")).alias("_v"))
+    top = parsed.select(*m, "_v", F.try_variant_get("_v", "$", _TOP_STRUCT).alias("_top"))
+    veh = top.select(*m, "_v", F.col("_top.id").alias("_id"),
+                     F.try_variant_get(F.col("_top.vehicle"), "$", _VEHICLE_STRUCT).alias("_vs"))
+    objs = veh.select(*m, "_v", "_id", "_vs", *[F.try_variant_get(F.col(raw), "$", _OBJECTS[name][1])
+                                                  .alias(_OBJECTS[name][0]) for name, raw in _RAW_OBJECTS.items()])
+    leaves = objs.select(F.inline(F.array(F.struct(*m, F.col("_v"), *_leaf_columns()))))
     values, is_valid = _position_columns()
     out = leaves.select(*meta, *[values[name].alias(name) for name in POSITION_COLUMNS],
                         is_valid.alias("is_valid"), "_v")
