@@ -41,18 +41,27 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], bucket: Colu
 
 
 def running_max_before(df: DataFrame, value: str, order: list[str], bucket: Column,
-                       out: str) -> DataFrame:
+                       out: str, fan_out: int = 360) -> DataFrame:
     """Adds ``out``: the greatest ``value`` among all rows strictly earlier
-    in the global ``order`` (null for the first).  A prefix maximum over
-    small per-bucket maxima replaces one global window, so no single task
-    sees the whole table."""
-    b = "_bucket"
+    in the global ``order`` (null for the first).
+
+    Three levels replace one global window: rows inside their bucket, bucket
+    maxima inside groups of ``fan_out`` buckets, and group maxima in one
+    small global window (one row per group), so no task sees more than a
+    bucket of rows or a group of buckets."""
+    b, g = "_bucket", "_group"
     rows = df.withColumn(b, bucket)
     w = Window.partitionBy(b).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     within = rows.withColumn("_within", F.max(value).over(w))
-    per_bucket = within.groupBy(b).agg(F.max(value).alias("_bmax"))
-    wb = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(b, F.max("_bmax").over(wb).alias("_carry"))
+    per_bucket = (within.groupBy(b).agg(F.max(value).alias("_bmax"))
+                  .withColumn(g, F.floor(F.col(b) / fan_out)))
+    wb = Window.partitionBy(g).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    in_group = per_bucket.withColumn("_gcarry", F.max("_bmax").over(wb))
+    per_group = per_bucket.groupBy(g).agg(F.max("_bmax").alias("_gmax"))
+    wg = Window.orderBy(g).rowsBetween(Window.unboundedPreceding, -1)
+    before_group = per_group.select(g, F.max("_gmax").over(wg).alias("_before"))
+    carried = (in_group.join(before_group, g, "left")
+               .select(b, F.greatest("_gcarry", "_before").alias("_carry")))
     return (within.join(carried, b, "left")
             .withColumn(out, F.greatest("_within", "_carry"))
             .drop("_within", "_carry", b))

@@ -141,3 +141,14 @@ def test_hops_match_bfs(spark):
     src = spark.createDataFrame([(nodes[0],)], "node string")
     ed = spark.createDataFrame(edges, "src string, dst string")
     assert {r.node: r.hops for r in G.hop_distances(src, ed).collect()} == dist
+
+
+def test_running_max_before_small_groups(spark):
+    rng = random.Random(8)
+    rows = [(i, rng.randint(0, 500)) for i in range(80)]
+    df = spark.createDataFrame(rows, "o long, v long")
+    got = running_max_before(df, "v", ["o"], F.floor(F.col("o") / 3), "m", fan_out=4).collect()
+    out = {r.o: r.m for r in got}
+    for i, _ in rows:
+        prior = [v for o, v in rows if o < i]
+        assert out[i] == (max(prior) if prior else None)
