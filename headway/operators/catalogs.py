@@ -24,18 +24,20 @@ def parse_catalog_messages(messages: DataFrame) -> DataFrame:
     """Every catalog message with ``is_valid`` and all declared fields as text.
 
     Valid means one JSON object holding every field of its topic as a string
-    (empty allowed) or a bare number (taken as its text).  Fields are only
-    looked up for the message's own topic; the parse runs once per message
-    inside a one-row generator so later filters cannot duplicate it.
+    (empty allowed) or a bare number (taken as its text).  The object is
+    cast once to a struct of VARIANT fields; leaves are only inspected for
+    the message's own topic, inside a one-row generator so later filters
+    cannot duplicate the parse.
     """
     meta = [c for c in META if c in messages.columns]
-    parsed = messages.select(*meta, J.parse(F.col("msg_value")).alias("_v"))
-    v, topic = F.col("_v"), F.col("topic")
+    struct_type = "struct<" + ", ".join(f"{name}: variant" for name in ALL_FIELDS) + ">"
+    parsed = messages.select(*meta, F.try_variant_get(J.parse(F.col("msg_value")), "$", struct_type).alias("_o"))
+    topic = F.col("topic")
     leaves = []
     for name in ALL_FIELDS:
         topics = [t for t, fields in CATALOG_FIELDS.items() if name in fields]
         wanted = topic.isin(*topics)
-        leaf = J.at(v, f"$.{name}")
+        leaf = F.col(f"_o.{name}")
         leaves += [F.when(wanted, F.schema_of_variant(leaf)).alias(f"_k_{name}"),
                    F.when(wanted, F.try_variant_get(leaf, "$", "string")).alias(f"_t_{name}")]
     rows = parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in meta], *leaves))))
