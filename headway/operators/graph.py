@@ -32,18 +32,19 @@ def stop_nodes(stop_times: DataFrame) -> DataFrame:
     return stop_times.select(F.col("stop_id").alias("node")).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its undirected component,
     by alternating large-star and small-star rounds (Kiveris et al., 2014),
-    which need a logarithmic number of rounds rather than the diameter."""
+    which need a logarithmic number of rounds rather than the diameter.
+    Rounds go on until one leaves the edges as they were."""
     edges = _cut(links.filter(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
-    for _ in range(max_rounds):
-        new = _cut(_small_star(_large_star(edges)))
-        if new.count() == edges.count() and new.exceptAll(edges).isEmpty():
-            edges = new
+    state = _fingerprint(edges)
+    while state[0]:
+        edges = _cut(_small_star(_large_star(edges)))
+        before, state = state, _fingerprint(edges)
+        if state == before:
             break
-        edges = new
     both = edges.select(F.col("u").alias("node"), F.col("v").alias("nb")).unionByName(
         edges.select(F.col("v").alias("node"), F.col("u").alias("nb")))
     best = both.groupBy("node").agg(F.min("nb").alias("nb"))
@@ -53,6 +54,13 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     return labelled.join(sizes, "component_id")
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and two sums of their hashes: equal for equal sets."""
+    wide = "decimal(38,0)"
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast(wide)),
+                           F.sum(F.xxhash64("v", "u", F.lit(1)).cast(wide))).first())
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
         edges.select(F.col("v").alias("a"), F.col("u").alias("b")))
