@@ -32,11 +32,12 @@ def stop_nodes(stop_times: DataFrame) -> DataFrame:
     return stop_times.select(F.col("stop_id").alias("node")).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Label every node with the smallest node of its undirected component,
-    by alternating large-star and small-star rounds (Kiveris et al., 2014),
-    which need a logarithmic number of rounds rather than the diameter.
-    Rounds go on until one leaves the edges as they were."""
+def component_labels(links: DataFrame) -> DataFrame:
+    """(node, component_id) for every node that has a link to another one:
+    the smallest node of its undirected component.  Alternates large-star and
+    small-star rounds (Kiveris et al., 2014), which need a logarithmic number
+    of rounds rather than the diameter, until one leaves the edges as they
+    were.  Then every edge leads from a node to its smallest node."""
     edges = _cut(links.filter(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
     state = _fingerprint(edges)
@@ -45,11 +46,15 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         before, state = state, _fingerprint(edges)
         if state == before:
             break
-    both = edges.select(F.col("u").alias("node"), F.col("v").alias("nb")).unionByName(
-        edges.select(F.col("v").alias("node"), F.col("u").alias("nb")))
-    best = both.groupBy("node").agg(F.min("nb").alias("nb"))
-    labelled = nodes.join(best, "node", "left").select(
-        "node", F.least(F.col("node"), F.coalesce("nb", "node")).alias("component_id"))
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component_id")).unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component_id")).distinct())
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Label every node with the smallest node of its undirected component
+    and the component's size."""
+    labelled = nodes.join(component_labels(links), "node", "left").select(
+        "node", F.coalesce("component_id", "node").alias("component_id"))
     sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(sizes, "component_id")
 
