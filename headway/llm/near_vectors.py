@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from headway.operators.graph import connected_components
+from headway.operators.graph import component_labels
 from headway.session import checkpoint_root
 
 # Rows of one comparison: larger buckets are compared block against block.
@@ -116,9 +116,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     links = found.filter("node != root").select(F.col("node").alias("src"), F.col("root").alias("dst"))
-    component = connected_components(classes_of(hashed), links).select("node", "component_id")
-    labelled = (classes.join(counts, "node", "left").join(component, "node")
-                .select("vector", "component_id",
+    labelled = (classes.join(counts, "node", "left").join(component_labels(links), "node", "left")
+                .select("vector", F.coalesce("component_id", "node").alias("component_id"),
                         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     return (rows.join(labelled, "vector", "left")
             .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
@@ -126,10 +125,6 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
 
 
-def classes_of(hashed: DataFrame) -> DataFrame:
-    return hashed.select("node").distinct()
-
-
 def _hash(batches: Iterable[pa.RecordBatch], hashing: CrossPolytope) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vectors = [np.array(v, np.float64) for v in batch.column("vector").to_pylist()]
