@@ -137,7 +137,9 @@ def read_records(index: DataFrame, target: str) -> DataFrame:
                 [pa.array([row[i] for row in found], kind) for i, kind in enumerate(types)],
                 ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    return (index.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset")
+    # The index is small, the archives aren't: a fixed number keeps one task from reading them all.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (index.select("file", "offset", "length").repartition(tasks, "file").sortWithinPartitions("file", "offset")
             .mapInArrow(run, RECORDS))
 
 
