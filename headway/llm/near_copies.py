@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from headway.llm.words import mix, shingle_hashes, word_hashes
-from headway.operators.graph import connected_components
+from headway.operators.graph import component_labels
 from headway.session import checkpoint_root
 
 # Word frequencies are kept by hash, so the table that every task gets has a
@@ -134,31 +134,28 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, bands: Bands = Bands())
     classes = named.groupBy("words").agg(F.min("doc_id").alias("node"))
     nodes = classes.select("node").distinct()
     entries = (signed.join(nodes, signed.doc_id == nodes.node, "left_semi")
-               .select(F.col("doc_id").alias("node"), "bands", F.posexplode("bands").alias("band", "key")))
+               .select(F.col("doc_id").alias("node"), F.posexplode("bands").alias("band", "key")))
     shared = entries.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    members = entries.join(shared, ["band", "key"]).checkpoint()
+    members = (entries.join(shared, ["band", "key"])
+               .join(signed.select(F.col("doc_id").alias("node"), "bands"), "node").checkpoint())
     texts = (docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
              .select(F.col("doc_id").alias("node"), "text").checkpoint())
 
     links = tested = None
-    component = nodes.withColumn("component_id", F.col("node"))
-    turn = quiet = 0
-    while quiet < 2 and turn < bands.bands:
+    component = spark.createDataFrame([], "node long, component_id long")
+    for turn in range(bands.bands):
         pairs = _candidates(members, component, turn)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         compared = _compare(pairs, texts, idf, threshold).checkpoint()
         tested = compared.select("a", "b") if tested is None else tested.unionByName(compared.select("a", "b"))
-        turn += 1
         new = compared.filter("similar").select("a", "b")
         if new.isEmpty():
-            quiet += 1
-            continue
-        quiet = 0
+            break
         links = new if links is None else links.unionByName(new)
-        component = connected_components(nodes, links.toDF("src", "dst")).select("node", "component_id").checkpoint()
+        component = component_labels(links.toDF("src", "dst"))
 
-    result = classes.join(component, "node")
+    result = classes.join(component, "node", "left").withColumn("component_id", F.coalesce("component_id", "node"))
     if links is None:
         result = result.withColumn("n_links", F.lit(0).cast("long"))
     else:
@@ -202,9 +199,9 @@ def _candidates(members: DataFrame, component: DataFrame, turn: int) -> DataFram
     Later turns look at buckets that still hold more than one group, split by
     a second band, another one each turn: similar texts share several bands,
     so the hubs get closer while chance members of a bucket part.  The search
-    ends after two turns without a new link.
+    ends with the first turn that adds no link.
     """
-    now = members.join(component, "node")
+    now = members.join(component, "node", "left").withColumn("component_id", F.coalesce("component_id", "node"))
     if turn:
         second = F.get("bands", (F.col("band") + turn) % F.size("bands"))
         now = now.withColumn("key", F.xxhash64("key", second))
@@ -212,12 +209,12 @@ def _candidates(members: DataFrame, component: DataFrame, turn: int) -> DataFram
     rank = F.xxhash64("node", F.lit(turn))
     hubs = (now.groupBy("band", "key")
             .agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"),
-                 F.array(F.min("node"), F.min_by("node", rank), F.max_by("node", rank)).alias("hubs"))
+                 F.array(*(of("node", "component_id") for of in (
+                     lambda *c: F.min(F.struct(*c)), lambda *c: F.min_by(F.struct(*c), rank),
+                     lambda *c: F.max_by(F.struct(*c), rank)))).alias("hubs"))
             .filter("low < high").select("band", "key", F.explode(F.array_distinct("hubs")).alias("hub")))
-    of_hub = component.select(F.col("node").alias("hub"), F.col("component_id").alias("hub_component"))
-    return (now.join(hubs.join(of_hub, "hub"), ["band", "key"])
-            .filter("component_id != hub_component")
-            .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
+    return (now.join(hubs, ["band", "key"]).filter("component_id != hub.component_id")
+            .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, idf, threshold: float) -> DataFrame:
