@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from headway.llm.words import mix, shingle_hashes, word_hashes
 from headway.operators.graph import component_labels
@@ -133,12 +133,11 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, bands: Bands = Bands())
     named = signed.filter(F.col("doc_id").isNotNull() & F.col("words").isNotNull())
     classes = named.groupBy("words").agg(F.min("doc_id").alias("node"))
     nodes = classes.select("node").distinct()
-    entries = (signed.join(nodes, signed.doc_id == nodes.node, "left_semi")
-               .select(F.col("doc_id").alias("node"), F.posexplode("bands").alias("band", "key")))
-    shared = entries.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    members = (entries.join(shared, ["band", "key"])
-               .join(signed.select(F.col("doc_id").alias("node"), "bands"), "node").checkpoint())
-    texts = (docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    banded = signed.join(nodes, signed.doc_id == nodes.node, "left_semi").select(F.col("doc_id").alias("node"), "bands")
+    entries = banded.select("node", _buckets(0))
+    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    members = banded.join(entries.join(shared, "bucket").select("node").distinct(), "node").checkpoint()
+    texts = (docs.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
              .select(F.col("doc_id").alias("node"), "text").checkpoint())
 
     links = tested = None
@@ -190,6 +189,15 @@ def _sign(batches: Iterable[pa.RecordBatch], idf: np.ndarray, bands: Bands) -> I
             ["doc_id", "words", "bands"])
 
 
+def _buckets(turn: int) -> Column:
+    """One bucket per band; after the first turn per band and a second one."""
+    def bucket(key: Column, band: Column) -> Column:
+        second = [F.get("bands", (band + turn) % F.size("bands"))] if turn else []
+        return F.xxhash64(band, key, *second)
+
+    return F.explode(F.transform("bands", bucket)).alias("bucket")
+
+
 def _candidates(members: DataFrame, component: DataFrame, turn: int) -> DataFrame:
     """Pairs (a < b) of documents that share a band and aren't in one group.
 
@@ -201,20 +209,16 @@ def _candidates(members: DataFrame, component: DataFrame, turn: int) -> DataFram
     so the hubs get closer while chance members of a bucket part.  The search
     ends with the first turn that adds no link.
     """
-    now = members.join(component, "node", "left").withColumn("component_id", F.coalesce("component_id", "node"))
-    if turn:
-        second = F.get("bands", (F.col("band") + turn) % F.size("bands"))
-        now = now.withColumn("key", F.xxhash64("key", second))
-    now = now.drop("bands")
-    rank = F.xxhash64("node", F.lit(turn))
-    hubs = (now.groupBy("band", "key")
-            .agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"),
-                 F.array(*(of("node", "component_id") for of in (
-                     lambda *c: F.min(F.struct(*c)), lambda *c: F.min_by(F.struct(*c), rank),
-                     lambda *c: F.max_by(F.struct(*c), rank)))).alias("hubs"))
-            .filter("low < high").select("band", "key", F.explode(F.array_distinct("hubs")).alias("hub")))
-    return (now.join(hubs, ["band", "key"]).filter("component_id != hub.component_id")
-            .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
+    now = members.join(component, "node", "left").select(
+        F.struct("node", F.coalesce("component_id", "node").alias("component_id")).alias("member"), _buckets(turn))
+    rank = F.xxhash64("member.node", F.lit(turn))
+    hubs = (now.groupBy("bucket")
+            .agg(F.min("member.component_id").alias("low"), F.max("member.component_id").alias("high"),
+                 F.array(F.min("member"), F.min_by("member", rank), F.max_by("member", rank)).alias("hubs"))
+            .filter("low < high").select("bucket", F.explode(F.array_distinct("hubs")).alias("hub")))
+    return (now.join(hubs, "bucket").filter("member.component_id != hub.component_id")
+            .select(F.least("member.node", "hub.node").alias("a"), F.greatest("member.node", "hub.node").alias("b"))
+            .distinct())
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, idf, threshold: float) -> DataFrame:
