@@ -22,7 +22,7 @@ UNKNOWN = "und"
 ALPHABET = 64
 OTHER_LETTER = ALPHABET - 1
 STRETCH = 1024
-CHARS_AT_ONCE = 1 << 21
+CHARS_AT_ONCE = 1 << 20
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:
@@ -46,32 +46,32 @@ def reference_texts(docs: DataFrame, docs_per_language: int = 40, chars_per_doc:
 def suffix_automaton(codes: np.ndarray) -> np.ndarray:
     """Transitions (state, code) -> state of the automaton that reads every
     substring of ``codes`` from state 0; -1 where there is none."""
-    follow, link, length = [[-1] * ALPHABET], [-1], [0]
+    follow = np.full((2 * len(codes) + 1, ALPHABET), -1, np.int32)
+    link, length = [-1], [0]
     last = 0
     for code in codes.tolist():
-        new = len(follow)
-        follow.append([-1] * ALPHABET)
+        new = len(link)
         length.append(length[last] + 1)
         link.append(0)
         state = last
-        while state >= 0 and follow[state][code] < 0:
-            follow[state][code] = new
+        while state >= 0 and follow[state, code] < 0:
+            follow[state, code] = new
             state = link[state]
         if state >= 0:
-            target = follow[state][code]
+            target = int(follow[state, code])
             if length[target] == length[state] + 1:
                 link[new] = target
             else:
-                copy = len(follow)
-                follow.append(follow[target][:])
+                copy = len(link)
+                follow[copy] = follow[target]
                 length.append(length[state] + 1)
                 link.append(link[target])
-                while state >= 0 and follow[state][code] == target:
-                    follow[state][code] = copy
+                while state >= 0 and follow[state, code] == target:
+                    follow[state, code] = copy
                     state = link[state]
                 link[target] = link[new] = copy
         last = new
-    return np.array(follow, np.int32)
+    return follow[:len(link)]
 
 
 class CrossParser:
