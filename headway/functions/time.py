@@ -25,7 +25,7 @@ def _col(c) -> Column:
 
 
 def _hms(c: Column, pattern: str) -> Column:
-    h = F.regexp_extract(c, pattern, 1).try_cast("long")
+    h = F.regexp_extract(c, pattern, 1).try_cast("int").cast("long")
     m = F.regexp_extract(c, pattern, 2).cast("long")
     s = F.regexp_extract(c, pattern, 3).cast("long")
     return F.when(c.rlike(pattern), h * 3600 + m * 60 + s)
@@ -54,9 +54,16 @@ def clock_seconds(epoch_text) -> Column:
     return signed_long(epoch_text) % F.lit(86400)
 
 
+def instant(epoch_seconds) -> Column:
+    """The epoch as a timestamp; null outside the years 1 to 9999, where an
+    epoch in another unit (such as microseconds) ends up."""
+    e = _col(epoch_seconds)
+    return F.when(e.between(-62135596800, 253402300799), F.timestamp_seconds(e))
+
+
 def local_offset_seconds(epoch_seconds, zone: str) -> Column:
     """Offset of ``zone`` from UTC, in seconds, at the given instant."""
-    ts = F.timestamp_seconds(_col(epoch_seconds))
+    ts = instant(epoch_seconds)
     return F.unix_seconds(F.from_utc_timestamp(ts, zone)) - F.unix_seconds(ts)
 
 

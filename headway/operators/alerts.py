@@ -30,8 +30,9 @@ def _entities_of(messages: DataFrame, field: str, type_ddl: str) -> DataFrame:
     return rows.filter("_keep").drop("_keep")
 
 
-def _number(c):
-    return c.try_cast("double")
+def _number(c, kind):
+    """The value as ``kind``; null where it isn't a number or doesn't fit."""
+    return F.coalesce(c.try_cast(kind), c.try_cast("double").try_cast(kind))
 
 
 def flatten_trip_updates(messages: DataFrame) -> DataFrame:
@@ -42,15 +43,15 @@ def flatten_trip_updates(messages: DataFrame) -> DataFrame:
         "kafka_partition", "kafka_offset", F.col("element_index").cast("int"), "entity_id",
         F.col("trip.tripId").alias("tripId"), F.col("trip.startDate").alias("startDate"),
         F.col("trip.routeId").alias("routeId"), F.col("vehicle.id").alias("vehicleId"),
-        _number(F.col("timestamp")).cast("long").alias("update_ts"),
-        _number(F.col("u.stopSequence")).cast("int").alias("stopSequence"),
+        _number(F.col("timestamp"), "long").alias("update_ts"),
+        _number(F.col("u.stopSequence"), "int").alias("stopSequence"),
         F.col("u.stopId").alias("stopId"),
-        _number(F.col("u.arrival.delay")).cast("int").alias("arrival_delay"),
-        _number(F.col("u.arrival.time")).cast("long").alias("arrival_time"))
+        _number(F.col("u.arrival.delay"), "int").alias("arrival_delay"),
+        _number(F.col("u.arrival.time"), "long").alias("arrival_time"))
 
 
 def _translation(col: str, lang: str):
-    return F.filter(F.col(f"a.{col}.translation"), lambda t: t["language"] == lang)[0]["text"]
+    return F.get(F.filter(F.col(f"a.{col}.translation"), lambda t: t["language"] == lang), 0)["text"]
 
 
 def flatten_alerts(messages: DataFrame) -> DataFrame:
@@ -60,11 +61,11 @@ def flatten_alerts(messages: DataFrame) -> DataFrame:
     first = (alerts.groupBy("entity_id")
              .agg(F.min(F.struct(*ORDER, F.col("e").alias("a"))).alias("f"))
              .select(F.col("entity_id").alias("alert_id"), F.col("f.a").alias("a")))
-    period = F.col("a.activePeriod")[0]
+    period = F.get("a.activePeriod", 0)
     return first.select(
         "alert_id", F.posexplode("a.informedEntity").alias("entity_index", "ie"),
-        _number(period["start"]).cast("long").alias("active_start"),
-        _number(period["end"]).cast("long").alias("active_end"),
+        _number(period["start"], "long").alias("active_start"),
+        _number(period["end"], "long").alias("active_end"),
         F.col("a.effect").alias("effect"),
         _translation("headerText", "fr").alias("header_fr"), _translation("headerText", "en").alias("header_en"),
         _translation("descriptionText", "fr").alias("description_fr"),

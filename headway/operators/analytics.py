@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from headway.functions.stats import nearest_rank
 from headway.functions.text import signed_digits, signed_long
-from headway.functions.time import local_hour
+from headway.functions.time import instant, local_hour
 from headway.operators.joins import broadcast_if_small
 from headway.schemas import AGENCY_ZONE
 
@@ -30,7 +30,7 @@ def delay_stats(col: str = "service_delay") -> list[Column]:
 
 def event_time(df: DataFrame) -> DataFrame:
     """Adds ``event_ts``: the report's vehicle timestamp as a UTC instant."""
-    return df.withColumn("event_ts", F.timestamp_seconds(signed_long("timestamp")))
+    return df.withColumn("event_ts", instant(signed_long("timestamp")))
 
 
 def delay_summary(rows: DataFrame, duration: str = "1 hour", slide: str | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ plans stay small and a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from headway.operators.schedule import sequence_number
@@ -84,7 +86,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-             check_every: int = 10, max_iter: int = 1000) -> DataFrame:
+             check_every: int = 10) -> DataFrame:
     """PageRank with the rank of nodes without out-links spread evenly over
     all nodes; iterates until one round changes the ranks by less than
     ``tol`` in total (L1).
@@ -112,7 +114,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
     ranks = _cut(start.unionByName(virtual_start))
     checked = ranks
     base = (1.0 - damping) / n
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         contrib = (ranks.join(weights, (ranks.v == weights.sv) & (ranks.node == weights.src))
                    .groupBy("dv", "dst").agg(F.sum(F.col("r") * F.col("w")).alias("s")))
         ranks = contrib.select(F.col("dv").alias("v"), F.col("dst").alias("node"),
@@ -129,12 +131,12 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
     return ranks.filter(~F.col("v")).select("node", "r")
 
 
-def hop_distances(source: DataFrame, links: DataFrame, max_hops: int = 100000) -> DataFrame:
+def hop_distances(source: DataFrame, links: DataFrame) -> DataFrame:
     """Breadth-first hop counts from the source node(s) over directed links."""
     edges = _cut(links.filter(F.col("src") != F.col("dst")).distinct())
     dist = _cut(source.select("node", F.lit(0).alias("hops")))
     frontier = dist.select("node")
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         nxt = (frontier.join(edges, frontier.node == edges.src).select(F.col("dst").alias("node"))
                .distinct().join(dist, "node", "left_anti"))
         nxt = _cut(nxt)
@@ -145,8 +147,7 @@ def hop_distances(source: DataFrame, links: DataFrame, max_hops: int = 100000) -
     return dist
 
 
-def earliest_arrivals(stop_times: DataFrame, source: DataFrame, depart_s: int,
-                      max_rounds: int = 20) -> DataFrame:
+def earliest_arrivals(stop_times: DataFrame, source: DataFrame, depart_s: int) -> DataFrame:
     """Earliest arrival (service seconds) at every stop reachable from the
     source stop(s) leaving at ``depart_s``, riding scheduled trips and
     changing at stops.  Round k allows k trips (a round-based scan in the
@@ -161,7 +162,7 @@ def earliest_arrivals(stop_times: DataFrame, source: DataFrame, depart_s: int,
     events = _cut(events)
     reach = _cut(source.select(F.col("node").alias("stop_id"), F.lit(depart_s).cast("long").alias("t"),
                                F.lit(0).alias("trips")))
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         boards = (events.join(reach, "stop_id").filter(F.col("dep").isNotNull() & (F.col("dep") >= F.col("t")))
                   .groupBy("trip_id").agg(F.min("seq").alias("board_seq")))
         rides = (events.join(boards, "trip_id").filter((F.col("seq") > F.col("board_seq")) & F.col("arr").isNotNull())

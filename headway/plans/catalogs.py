@@ -17,8 +17,11 @@ from headway.sources.tables import Tables
 DEFAULT_AS_OF = "2025-03-09 00:00:00"
 
 
-def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return C.parse_catalog_messages(Tables(spark, folder).catalog_messages)
+def _parsed(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
+    """Parsed catalog messages; of one topic only, if given, so that the scan
+    skips the others before any JSON is read."""
+    messages = Tables(spark, folder).catalog_messages
+    return C.parse_catalog_messages(messages.filter(F.col("topic") == topic) if topic else messages)
 
 
 def catalog_message_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,17 +31,17 @@ def catalog_message_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The current routes table compacted from the routes topic."""
-    return C.latest(_parsed(spark, folder), TOPIC_ROUTES)
+    return C.latest(_parsed(spark, folder, TOPIC_ROUTES), TOPIC_ROUTES)
 
 
 def latest_stops(spark: SparkSession, folder: str) -> DataFrame:
     """The current stops table compacted from the stops topic."""
-    return C.latest(_parsed(spark, folder), TOPIC_STOPS)
+    return C.latest(_parsed(spark, folder, TOPIC_STOPS), TOPIC_STOPS)
 
 
 def latest_stop_times(spark: SparkSession, folder: str) -> DataFrame:
     """The current schedule compacted from the stop-times topic."""
-    return C.latest(_parsed(spark, folder), TOPIC_STOP_TIMES)
+    return C.latest(_parsed(spark, folder, TOPIC_STOP_TIMES), TOPIC_STOP_TIMES)
 
 
 def catalog_key_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,12 +51,12 @@ def catalog_key_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_renames(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of a route's long name between consecutive versions."""
-    return C.route_renames(_parsed(spark, folder))
+    return C.route_renames(_parsed(spark, folder, TOPIC_ROUTES))
 
 
 def stop_relocations(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of a stop's coordinates, with the distance moved."""
-    return C.stop_relocations(_parsed(spark, folder))
+    return C.stop_relocations(_parsed(spark, folder, TOPIC_STOPS))
 
 
 def catalog_snapshot_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

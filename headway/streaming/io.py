@@ -11,7 +11,7 @@ PRODUCTION_TRIGGER = "30 seconds"
 
 def read_topic_stream(spark: SparkSession, source: str, topic: str | None = None,
                       starting: str = "earliest", fmt: str = "files",
-                      file_glob: str | None = None, max_files: int | None = None,
+                      max_files: int | None = None,
                       kafka_options: dict | None = None) -> DataFrame:
     """A message topic as a stream of rows shaped like MESSAGE_SCHEMA.
 
@@ -35,8 +35,6 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str | None = None
     if starting != "earliest":
         raise ValueError("a landing folder is always read from its first file")
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     df = reader.parquet(source)
@@ -44,11 +42,10 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str | None = None
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A landed message table of a folder, followed as a stream.  A landed
-    table arrives in a few large files, so rows are spread round-robin over
-    the cluster's cores before parsing (as ``minPartitions`` does for Kafka)."""
-    df = read_topic_stream(spark, folder, file_glob=f"{table}.parquet", max_files=max_files)
-    return df.repartition(spark.sparkContext.defaultParallelism)
+    """A landed message table of a folder, followed as a stream, be it one
+    file or a folder of part files."""
+    # A pattern that matches just the table: a stream accepts a single file only by pattern.
+    return read_topic_stream(spark, f"{folder}/{table}.parque[t]", max_files=max_files)
 
 
 def trigger_args(once: bool) -> dict:

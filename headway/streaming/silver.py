@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from headway.functions.geo import haversine_m
 from headway.functions.text import signed_digits, signed_long
+from headway.functions.time import instant
 from headway.operators.catalogs import parse_catalog_messages
 from headway.operators.asof import enrich_as_of
 from headway.operators.enrich import (compact_schedule, enrich_routes, enrich_stop_times, enrich_stops,
@@ -36,7 +37,7 @@ def message_stream(spark: SparkSession, folder: str, source: str | None = None)
     ``source`` is given, else the landed table of ``folder``."""
     if source is None:
         return table_stream(spark, folder, "vehicle_messages")
-    return read_topic_stream(spark, source).repartition(spark.sparkContext.defaultParallelism)
+    return read_topic_stream(spark, source)
 
 
 def silver_stream_rows(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
@@ -97,8 +98,7 @@ def deduped_stream(positions: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataF
     evicted by the watermark.  Reports without a usable timestamp are keyed
     by their own message position, so they all pass."""
     usable = signed_digits("timestamp")
-    keyed = (positions.withColumn("_et", F.when(usable, F.timestamp_seconds(signed_long("timestamp")))
-                                  .otherwise(F.col("append_ts")))
+    keyed = (positions.withColumn("_et", F.coalesce(instant(signed_long("timestamp")), "append_ts"))
              .withColumn("_k1", F.when(usable, F.col("id")).otherwise(F.col("kafka_partition").cast("string")))
              .withColumn("_k2", F.when(usable, F.col("timestamp")).otherwise(F.col("kafka_offset").cast("string")))
              .withWatermark("_et", horizon))
