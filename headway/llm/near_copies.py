@@ -28,6 +28,7 @@ WORD_SLOTS = 1 << 17
 # Entries of each table of random draws; three independent tables are combined.
 DRAWS = 1 << 12
 ROWS_AT_ONCE = 2048
+SECOND_BANDS = 4
 
 
 @dataclass(frozen=True)
@@ -142,7 +143,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, bands: Bands = Bands())
 
     links = tested = None
     component = spark.createDataFrame([], "node long, component_id long")
-    for turn in range(bands.bands):
+    for turn in range(1 + -(-(bands.bands - 1) // SECOND_BANDS)):
         pairs = _candidates(members, component, turn)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -190,12 +191,14 @@ def _sign(batches: Iterable[pa.RecordBatch], idf: np.ndarray, bands: Bands) -> I
 
 
 def _buckets(turn: int) -> Column:
-    """One bucket per band; after the first turn per band and a second one."""
-    def bucket(key: Column, band: Column) -> Column:
-        second = [F.get("bands", (band + turn) % F.size("bands"))] if turn else []
-        return F.xxhash64(band, key, *second)
+    """One bucket per band; after the first turn per band and a second one,
+    with the next ``SECOND_BANDS`` distances between the two."""
+    def by(distance: int) -> Column:
+        return F.transform("bands", lambda key, band: F.xxhash64(band, key, *(
+            [F.lit(distance), F.get("bands", (band + distance) % F.size("bands"))] if distance else [])))
 
-    return F.explode(F.transform("bands", bucket)).alias("bucket")
+    distances = range((turn - 1) * SECOND_BANDS + 1, turn * SECOND_BANDS + 1) if turn else [0]
+    return F.explode(F.concat(*map(by, distances))).alias("bucket")
 
 
 def _candidates(members: DataFrame, component: DataFrame, turn: int) -> DataFrame:
@@ -205,7 +208,7 @@ def _candidates(members: DataFrame, component: DataFrame, turn: int) -> DataFram
     others, so a bucket gives pairs in proportion to its size.  The first turn
     takes the smallest id, the source of most copies, and two random members.
     Later turns look at buckets that still hold more than one group, split by
-    a second band, another one each turn: similar texts share several bands,
+    a second band, other ones each turn: similar texts share several bands,
     so the hubs get closer while chance members of a bucket part.  The search
     ends with the first turn that adds no link.
     """
