@@ -191,10 +191,12 @@ def train(prose: list[str], variants: int = 40, steps: int = 300, seed: int = 7)
 def sample_prose(docs: DataFrame, documents: int = 800, lines: int = 5) -> list[str]:
     """Paragraphs without licence words from a bounded sample of documents,
     chosen by a hash of their id."""
-    chosen = docs.select("doc_id", F.slice(F.filter(
-        F.split("text", "\n"), lambda line: ~line.rlike("(?i)licen|copyright|rights|spdx|public domain") & (
-            F.length(line) > 0)), 1, lines).alias("lines")).filter(F.size("lines") > 0)
-    picked = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).collect()
+    # The ids are chosen first, so that no task sends more than numbers.
+    chosen = docs.select("doc_id").filter("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    prose = F.filter(F.split("text", "\n"), lambda line: ~line.rlike(
+        "(?i)licen|copyright|rights|spdx|public domain") & (F.length(line) > 0))
+    picked = (docs.filter(F.col("doc_id").isin([row["doc_id"] for row in chosen.collect()]) & F.col("text").isNotNull())
+              .select("doc_id", F.slice(prose, 1, lines).alias("lines")).orderBy("doc_id").collect())
     return [line[:1000] for row in picked for line in row["lines"]]
 
 
