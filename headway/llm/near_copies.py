@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -127,32 +128,33 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, bands: Bands = Bands())
     spark = docs.sparkSession
     checkpoint_root(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    idf = spark.sparkContext.broadcast(inverse_frequencies(docs))
-    signed = docs.mapInArrow(lambda batches: _sign(batches, idf.value, bands),
-                             "doc_id long, words binary, bands array<long>").checkpoint()
-    named = signed.filter(F.col("doc_id").isNotNull() & F.col("words").isNotNull())
-    classes = named.groupBy("words").agg(F.min("doc_id").alias("node"))
-    nodes = classes.select("node").distinct()
-    banded = signed.join(nodes, signed.doc_id == nodes.node, "left_semi").select(F.col("doc_id").alias("node"), "bands")
-    entries = banded.select("node", _buckets(0))
-    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    members = banded.join(entries.join(shared, "bucket").select("node").distinct(), "node").checkpoint()
-    texts = (docs.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-             .select(F.col("doc_id").alias("node"), "text").checkpoint())
-
-    links = tested = None
-    component = spark.createDataFrame([], "node long, component_id long")
-    for turn in range(bands.bands):
-        pairs = _candidates(members, component, turn)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        compared = _compare(pairs, texts, idf, threshold).checkpoint()
-        tested = compared.select("a", "b") if tested is None else tested.unionByName(compared.select("a", "b"))
-        new = compared.filter("similar").select("a", "b")
-        if new.isEmpty():
-            break
-        links = new if links is None else links.unionByName(new)
-        component = component_labels(links.toDF("src", "dst"))
+    with _drop_finished_shuffles(spark):
+        idf = spark.sparkContext.broadcast(inverse_frequencies(docs))
+        signed = docs.mapInArrow(lambda batches: _sign(batches, idf.value, bands),
+                                 "doc_id long, words binary, bands array<long>").checkpoint()
+        named = signed.filter(F.col("doc_id").isNotNull() & F.col("words").isNotNull())
+        classes = named.groupBy("words").agg(F.min("doc_id").alias("node"))
+        nodes = classes.select("node").distinct()
+        banded = signed.join(nodes, signed.doc_id == nodes.node, "left_semi").select(F.col("doc_id").alias("node"), "bands")
+        entries = banded.select("node", _buckets(0))
+        shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+        members = banded.join(entries.join(shared, "bucket").select("node").distinct(), "node").checkpoint()
+        texts = (docs.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+                 .select(F.col("doc_id").alias("node"), "text").checkpoint())
+
+        links = tested = None
+        component = spark.createDataFrame([], "node long, component_id long")
+        for turn in range(bands.bands):
+            pairs = _candidates(members, component, turn)
+            if tested is not None:
+                pairs = pairs.join(tested, ["a", "b"], "left_anti")
+            compared = _compare(pairs, texts, idf, threshold).checkpoint()
+            tested = compared.select("a", "b") if tested is None else tested.unionByName(compared.select("a", "b"))
+            new = compared.filter("similar").select("a", "b")
+            if new.isEmpty():
+                break
+            links = new if links is None else links.unionByName(new)
+            component = component_labels(links.toDF("src", "dst"))
 
     result = classes.join(component, "node", "left").withColumn("component_id", F.coalesce("component_id", "node"))
     if links is None:
@@ -167,6 +169,19 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, bands: Bands = Bands())
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("group_id"), F.lit(True))))
 
 
+@contextmanager
+def _drop_finished_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of a query when it ends.  The search stores the
+    result of each step, so none of its shuffles is read again."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _sign(batches: Iterable[pa.RecordBatch], idf: np.ndarray, bands: Bands) -> Iterator[pa.RecordBatch]:
     draws = bands.draws()
     for batch in batches:
