@@ -135,7 +135,8 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, bands: Bands = Bands())
         named = signed.filter(F.col("doc_id").isNotNull() & F.col("words").isNotNull())
         classes = named.groupBy("words").agg(F.min("doc_id").alias("node"))
         nodes = classes.select("node").distinct()
-        banded = signed.join(nodes, signed.doc_id == nodes.node, "left_semi").select(F.col("doc_id").alias("node"), "bands")
+        banded = (signed.join(nodes, signed.doc_id == nodes.node, "left_semi")
+                  .select(F.col("doc_id").alias("node"), "bands"))
         entries = banded.select("node", _buckets(0))
         shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
         members = banded.join(entries.join(shared, "bucket").select("node").distinct(), "node").checkpoint()

@@ -29,6 +29,8 @@ BLOCK_TOKENS = 1 << 16
 # Entries of a task's memory of encoded words; it starts anew beyond that.
 KNOWN_WORDS = 800_000
 DOCS_AT_ONCE = 256
+# New words that the library gets as one line.
+LINE_WORDS = 64
 
 BLOCKS = ("shard int, block int, offset long, tokens long, bits int, doc_ids array<long>, "
           "lengths array<long>, packed binary")
@@ -62,13 +64,24 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        vocabulary = self.tokenizer.get_vocab()
+        # Byte-level vocabularies write a blank as this letter.
+        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.known: dict[str, bytes | None] = {}
 
     def _learn(self, words: set[str]) -> None:
-        new = list(words.difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False)):
-            # After a blank or an empty word, the next blank belongs to the same run.
-            self.known[word] = np.array(found.ids, "<u4").tobytes() if word and not word[-1].isspace() else None
+        new = [word for word in words if word not in self.known]
+        # After a blank or an empty word, the next blank belongs to the same run.
+        whole = [word for word in new if word and not word[-1].isspace()]
+        self.known.update(dict.fromkeys(new))
+        lines = [" " + " ".join(whole[i:i + LINE_WORDS]) for i in range(0, len(whole), LINE_WORDS)]
+        found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.array([i for line in found for i in line.ids], "<u4")
+        starts = (4 * np.flatnonzero(self.opens_word[ids])).tolist()
+        raw = ids.tobytes()
+        for word, start, end in zip(whole, starts, starts[1:] + [len(raw)], strict=True):
+            self.known[word] = raw[start:end]
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         return [np.array(found.ids, "<u4").tobytes()
