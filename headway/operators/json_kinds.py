@@ -15,7 +15,21 @@ INTEGER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 
 
 def parse(text: Column) -> Column:
-    return F.try_parse_json(text)
+    """The text as one JSON value; null when it is malformed or when anything
+    but white space follows the value.
+
+    The parser itself stops after the first value.  So the text is parsed as
+    the first item of a list whose second item is the text's hash, which is
+    found there only if the text is exactly one value.
+    """
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+
+    def only_value(p: Column) -> Column:
+        return F.when(F.try_variant_get(p, "$[1]", "bigint") == mark, F.try_variant_get(p, "$[0]", "variant"))
+
+    # The one-item array keeps the parse from being repeated for each use.
+    return F.get(F.transform(F.array(pair), only_value), F.lit(0))
 
 
 def at(v: Column, path: str) -> Column:

@@ -89,19 +89,22 @@ def silver_anomaly_routing(spark: SparkSession, folder: str, output: str | None
         return queries
     for q in queries:
         q.awaitTermination()
-    return spark.read.parquet(*[f"{out}/{t}/messages" for t in (TOPIC_ANOMALIES, TOPIC_ENRICHED)])
+    return spark.read.schema("topic string, msg_key string, msg_value string").parquet(
+        *[f"{out}/{t}/messages" for t in (TOPIC_ANOMALIES, TOPIC_ENRICHED)])
 
 
 def deduped_stream(positions: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
     """Drop republished copies of a report in a stream.  Copies of one report
     arrive within ``horizon`` of each other; state older than that is
-    evicted by the watermark.  Reports without a usable timestamp are keyed
-    by their own message position, so they all pass."""
+    evicted by the watermark.  The watermark follows the time of arrival, so
+    a vehicle with a wrong clock discards nobody's reports.  Reports without
+    a usable timestamp are keyed by their own message position, so they all
+    pass."""
     usable = signed_digits("timestamp")
     keyed = (positions.withColumn("_et", F.coalesce(instant(signed_long("timestamp")), "append_ts"))
              .withColumn("_k1", F.when(usable, F.col("id")).otherwise(F.col("kafka_partition").cast("string")))
              .withColumn("_k2", F.when(usable, F.col("timestamp")).otherwise(F.col("kafka_offset").cast("string")))
-             .withWatermark("_et", horizon))
+             .withWatermark("append_ts", horizon))
     return keyed.dropDuplicatesWithinWatermark(["_k1", "_k2"]).drop("_k1", "_k2")
 
 
@@ -121,7 +124,7 @@ def live_anomaly_feed(spark: SparkSession, folder: str, output: str | None = Non
     if not once:
         return q
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/alerts")
+    return spark.read.schema(alerts.schema).parquet(f"{out}/alerts")
 
 
 def topic_mirror(spark: SparkSession, folder: str, output: str | None = None, once: bool = True,

@@ -1,9 +1,8 @@
 """Windowed summaries maintained from the position stream.
 
-Event time is the vehicle timestamp; a three-hour watermark keeps windows
-open for late reports and bounds the state.  Each micro-batch upserts the
-windows it changed, so the table is complete while windows are still open
-and final once they close.
+Event time is the vehicle timestamp.  Windows stay open, so a report counts
+however late it is; only the memory of copies is bounded, by their time of
+arrival.  Each micro-batch upserts the windows it changed.
 """
 
 from __future__ import annotations

@@ -115,6 +115,26 @@ def test_restart_while_topic_grows(spark, data_root, scratch_dir):
     assert _multiset(final) == _multiset(vehicle_silver_batch(spark, folder))
 
 
+def test_a_wrong_clock_discards_no_later_report(spark, scratch_dir):
+    """Made-up reports: one vehicle's clock says 2100, another report comes
+    in the next batch, and a copy of it in the third."""
+    from headway.operators.positions import valid_positions
+    from headway.schemas import MESSAGE_SCHEMA
+    from headway.streaming.io import read_topic_stream
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    reports = [("a", 4102444800), ("b", 1741000000), ("b", 1741000000)]
+    for offset, (entity, clock) in enumerate(reports):
+        text = json.dumps({"id": entity, "vehicle": {"timestamp": str(clock)}})
+        spark.createDataFrame([(0, offset, f"2025-03-03 11:0{offset}:00", "positions", entity, text)],
+                              "kafka_partition int, kafka_offset long, append_ts string, topic string, "
+                              "msg_key string, msg_value string").select(
+            *[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA]).write.mode("append").parquet(landing)
+        kept = S.deduped_stream(valid_positions(read_topic_stream(spark, landing))).select("id", "timestamp")
+        (kept.writeStream.format("parquet").option("path", f"{out}/kept").option("checkpointLocation", f"{out}/state")
+         .trigger(availableNow=True).start().awaitTermination())
+    assert sorted(r.id for r in spark.read.parquet(f"{out}/kept").collect()) == ["a", "b"]
+
+
 def test_latest_state_stream_equals_batch(spark, data_root, scratch_dir):
     from headway.plans.vehicles import vehicle_latest_state
     from headway.streaming.windows import vehicle_latest_state_stream

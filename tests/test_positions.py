@@ -30,6 +30,11 @@ def test_rejects_and_keeps(spark):
         ({"id": "a", "vehicle": {"position": {"latitude": "north"}}}, False),
         ({"id": "a", "vehicle": {"trip": "T1"}}, False),
         ({"id": "a", "vehicle": {"trip": {"tripId": {"x": 1}}}}, False),
+        ('{"id": "a", "vehicle": {}} \n', True),
+        ('{"id": "a", "vehicle": {}} xx', False),
+        ('{"id": "a", "vehicle": {}}{"id": "b", "vehicle": {}}', False),
+        ('{"id": "a", "vehicle": {}}, {"id": "b", "vehicle": {}}', False),
+        ('{"id": "a", "vehicle": {}}] }', False),
         ({"id": "a", "vehicle": {"Trip": "not declared, names are case sensitive"}}, True),
     ]
     got = _valid(spark, [c[0] for c in cases])
