@@ -75,6 +75,8 @@ class WordEncoder:
         # After a blank or an empty word, the next blank belongs to the same run.
         whole = [word for word in new if word and not word[-1].isspace()]
         self.known.update(dict.fromkeys(new))
+        if not whole:
+            return
         lines = [" " + " ".join(whole[i:i + LINE_WORDS]) for i in range(0, len(whole), LINE_WORDS)]
         found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
         ids = np.array([i for line in found for i in line.ids], "<u4")

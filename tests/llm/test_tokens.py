@@ -7,7 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from headway.llm import tokens
-from headway.llm.token_files import pack, read_token_files, unpack, write_token_files
+from headway.llm.token_files import WordEncoder, pack, read_token_files, unpack, write_token_files
 from tests.llm.samples import SCHEMA, documents, odd_texts, prose
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -54,3 +54,12 @@ def test_token_files_hold_every_document_in_order(spark, scratch_dir):
         assert (row.doc_id, row.start, row.n_tokens) == (doc_id, start, len(ids) // 4)
         assert zlib.crc32(row.ids) == zlib.crc32(ids)
         start += row.n_tokens
+
+
+def test_texts_without_new_words_are_encoded():
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    library = Tokenizer.from_file(VOCABULARY)
+    for texts in ([], ["", "one"], ["a few words"], ["a few words", "words few a"], ["two  blanks "]):
+        wanted = [np.array(library.encode(t).ids, "<u4").tobytes() for t in texts]
+        assert encoder.encode(texts) == wanted
