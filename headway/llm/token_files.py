@@ -38,14 +38,20 @@ BLOCKS = ("shard int, block int, offset long, tokens long, bits int, doc_ids arr
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Write each id in ``bits`` bits, highest bit first."""
-    wide = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
-    return np.packbits(wide[:, 32 - bits:]).tobytes()
+    wide = ids.astype(">u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0:  # whole bytes
+        return wide[:, 4 - bits // 8:].tobytes()
+    return np.packbits(np.unpackbits(wide, axis=1)[:, 32 - bits:]).tobytes()
 
 
 def unpack(packed: bytes, bits: int, start: int, count: int) -> np.ndarray:
     """Read ``count`` ids from position ``start`` on, touching only their bytes."""
     first = start * bits
     raw = np.frombuffer(packed, np.uint8)[first // 8:-(-(first + count * bits) // 8)]
+    if bits % 8 == 0:
+        whole = np.zeros((count, 4), np.uint8)
+        whole[:, 4 - bits // 8:] = raw.reshape(count, bits // 8)
+        return whole.view(">u4").ravel().astype("<u4")
     wide = np.zeros((count, 32), np.uint8)
     wide[:, 32 - bits:] = np.unpackbits(raw)[first % 8:first % 8 + count * bits].reshape(count, bits)
     return np.packbits(wide, axis=1).view(">u4").ravel().astype("<u4")

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from headway.llm import tokens
+from headway.llm import token_files, tokens
 from headway.llm.token_files import WordEncoder, pack, read_token_files, unpack, write_token_files
 from tests.llm.samples import SCHEMA, documents, odd_texts, prose
 
@@ -37,7 +37,7 @@ def test_long_texts_are_cut_at_safe_places():
 
 def test_packed_ids_unpack_from_any_place():
     ids = np.random.default_rng(1).integers(0, 1 << 13, 1001).astype("<u4")
-    for bits in (13, 16, 17, 32):
+    for bits in (13, 16, 17, 24, 32):
         packed = pack(ids, bits)
         assert len(packed) == -(-1001 * bits // 8)
         assert (unpack(packed, bits, 0, 1001) == ids).all() and (unpack(packed, bits, 777, 9) == ids[777:786]).all()
@@ -63,3 +63,13 @@ def test_texts_without_new_words_are_encoded():
     for texts in ([], ["", "one"], ["a few words"], ["a few words", "words few a"], ["two  blanks "]):
         wanted = [np.array(library.encode(t).ids, "<u4").tobytes() for t in texts]
         assert encoder.encode(texts) == wanted
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 20)
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    library = Tokenizer.from_file(VOCABULARY)
+    for seed in (1, 2, 3, 1, 4, 2):
+        text = prose(seed, 60)
+        assert encoder.encode([text]) == [np.array(library.encode(text).ids, "<u4").tobytes()]
