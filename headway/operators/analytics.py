@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from headway.functions.stats import nearest_rank
 from headway.functions.text import signed_digits, signed_long
 from headway.functions.time import instant, local_hour
-from headway.operators.joins import broadcast_if_small
 from headway.schemas import AGENCY_ZONE
 
 EARLY_S = 60
@@ -186,17 +185,16 @@ def crowding_hotspots(rows: DataFrame, k: int = 20, min_n: int = 20) -> DataFram
 def delay_outliers(rows: DataFrame, factor: float = 5.0, zone: str = AGENCY_ZONE) -> DataFrame:
     """Rows whose delay deviates from their (route, local hour) median by
     more than ``factor`` median absolute deviations.  Two exact grouped
-    medians; the per-group tables are small and joined back by broadcast
-    after a size check."""
+    medians, joined back on their group."""
     base = with_local_hour(rows.filter(F.col("routeId").isNotNull()
                                        & F.col("service_delay").isNotNull()
                                        & signed_digits("timestamp")), zone)
     keys = ["routeId", "local_hour"]
     med = base.groupBy(*keys).agg(nearest_rank("service_delay", 0.5).alias("med"))
-    dev = base.join(broadcast_if_small(med), keys).withColumn(
+    dev = base.join(med, keys).withColumn(
         "absdev", F.abs(F.col("service_delay") - F.col("med")))
     mad = dev.groupBy(*keys).agg(nearest_rank("absdev", 0.5).alias("mad"))
-    out = dev.join(broadcast_if_small(mad), keys)
+    out = dev.join(mad, keys)
     return (out.filter((F.col("mad") > 0) & (F.col("absdev") > F.lit(factor) * F.col("mad")))
             .select("id", "timestamp", "routeId", "local_hour", "service_delay", "med", "mad"))
 

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, functions as F
 from headway.functions.text import parse_coordinate
 from headway.operators.catalogs import versions
 from headway.operators.enrich import apply_route_rules, apply_stop_rules, apply_stop_time_rules
-from headway.operators.joins import broadcast_if_small
 from headway.operators.sequence import with_previous
 from headway.schemas import CATALOG_KEYS, TOPIC_ROUTES, TOPIC_STOP_TIMES, TOPIC_STOPS
 
@@ -59,15 +58,15 @@ def enrich_as_of(positions: DataFrame, parsed_catalog: DataFrame) -> DataFrame:
                         & (seq_text == F.col("_st_sequence")) & _in_force("_st"), "left")
     step1 = apply_stop_time_rules(j1).drop("_st_from", "_st_to")
 
-    sp = broadcast_if_small(version_intervals(parsed_catalog, TOPIC_STOPS).select(
+    sp = version_intervals(parsed_catalog, TOPIC_STOPS).select(
         F.col("stop_id").alias("_sp_stop_id"), F.col("stop_name").alias("stopName"),
         parse_coordinate("stop_lat").alias("stopLat"), parse_coordinate("stop_lon").alias("stopLon"),
-        F.col("_from").alias("_sp_from"), F.col("_to").alias("_sp_to")))
+        F.col("_from").alias("_sp_from"), F.col("_to").alias("_sp_to"))
     j2 = step1.join(sp, (F.col("stopId") == F.col("_sp_stop_id")) & _in_force("_sp"), "left")
     step2 = apply_stop_rules(j2).drop("_sp_from", "_sp_to")
 
-    rt = broadcast_if_small(version_intervals(parsed_catalog, TOPIC_ROUTES).select(
+    rt = version_intervals(parsed_catalog, TOPIC_ROUTES).select(
         F.col("route_id").alias("_rt_route_id"), F.col("route_long_name").alias("routeName"),
-        F.col("_from").alias("_rt_from"), F.col("_to").alias("_rt_to")))
+        F.col("_from").alias("_rt_from"), F.col("_to").alias("_rt_to"))
     j3 = step2.join(rt, (F.col("routeId") == F.col("_rt_route_id")) & _in_force("_rt"), "left")
     return apply_route_rules(j3).drop("_rt_from", "_rt_to")

@@ -20,7 +20,6 @@ from headway.functions.geo import beyond, haversine_m
 from headway.functions.text import parse_coordinate, signed_digits, signed_long
 from headway.functions.time import (clock_seconds, service_day_origin, service_seconds,
                                     strict_day_seconds)
-from headway.operators.joins import broadcast_if_small
 from headway.schemas import AGENCY_ZONE, SILVER_COLUMNS
 
 OFF_STOP_METRES = 500.0
@@ -85,14 +84,10 @@ def route_lookup(routes: DataFrame) -> DataFrame:
                          F.col("route_long_name").alias("routeName"))
 
 
-def enrich_stops(df: DataFrame, stops: DataFrame, metres: float = OFF_STOP_METRES,
-                 broadcast_check: bool = True) -> DataFrame:
+def enrich_stops(df: DataFrame, stops: DataFrame, metres: float = OFF_STOP_METRES) -> DataFrame:
     """Left lookup of stops by ``stopId``; adds name, coordinates, ``anomaly``
     (more than ``metres`` from the stop, never null) and ``_sp_found``."""
-    lookup = stop_lookup(stops)
-    if broadcast_check:
-        lookup = broadcast_if_small(lookup)
-    joined = df.join(lookup, F.col("stopId") == F.col("_sp_stop_id"), "left")
+    joined = df.join(stop_lookup(stops), F.col("stopId") == F.col("_sp_stop_id"), "left")
     return apply_stop_rules(joined, metres)
 
 
@@ -103,12 +98,9 @@ def apply_stop_rules(joined: DataFrame, metres: float = OFF_STOP_METRES) -> Data
             .drop("_sp_stop_id"))
 
 
-def enrich_routes(df: DataFrame, routes: DataFrame, broadcast_check: bool = True) -> DataFrame:
+def enrich_routes(df: DataFrame, routes: DataFrame) -> DataFrame:
     """Left lookup of routes by ``routeId``; adds ``routeName`` and ``_rt_found``."""
-    lookup = route_lookup(routes)
-    if broadcast_check:
-        lookup = broadcast_if_small(lookup)
-    joined = df.join(lookup, F.col("routeId") == F.col("_rt_route_id"), "left")
+    joined = df.join(route_lookup(routes), F.col("routeId") == F.col("_rt_route_id"), "left")
     return apply_route_rules(joined)
 
 

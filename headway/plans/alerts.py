@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from headway.functions.text import signed_digits, signed_long
 from headway.operators import alerts as AL
-from headway.operators.joins import broadcast_if_small
 from headway.plans.base import enriched, kept_positions
 from headway.plans.vehicles import observed_arrivals
 from headway.sources.tables import Tables
@@ -46,7 +45,7 @@ def alert_delay_impact(spark: SparkSession, folder: str) -> DataFrame:
             .filter(F.col("service_delay").isNotNull() & F.col("routeId").isNotNull()
                     & signed_digits("timestamp"))
             .select("routeId", signed_long("timestamp").alias("ts"), "service_delay"))
-    windows = broadcast_if_small(iv.select(F.col("route_id").alias("_r"), "active_start", "active_end"))
+    windows = iv.select(F.col("route_id").alias("_r"), "active_start", "active_end")
     during = rows.join(windows, (F.col("routeId") == F.col("_r")) & (F.col("active_start") <= F.col("ts"))
                        & (F.col("ts") < F.col("active_end")), "left_semi")
     d = during.groupBy("routeId").agg(F.count(F.lit(1)).alias("n_during"),

@@ -12,6 +12,7 @@ from headway.operators.enrich import project_silver
 from headway.operators.positions import drop_in_transit
 from headway.plans.base import positions
 from headway.schemas import STOPS_FIELDS, TOPIC_ROUTES, TOPIC_STOP_TIMES, TOPIC_STOPS
+from headway.session import run_folder
 from headway.sources.tables import Tables
 
 DEFAULT_AS_OF = "2025-03-09 00:00:00"
@@ -73,7 +74,11 @@ def silver_backfill_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Silver history rebuilt with the catalog versions in force when each
     position arrived."""
     pos = drop_in_transit(positions(spark, folder))
-    return project_silver(enrich_as_of(pos, _parsed(spark, folder)))
+    # Parsed once: the lookups read every version several times.
+    versions = _parsed(spark, folder).filter("is_valid").drop("msg_value")
+    stored = f"{run_folder(spark, 'silver_backfill_as_of')}/versions"
+    versions.write.partitionBy("topic").parquet(stored)
+    return project_silver(enrich_as_of(pos, spark.read.schema(versions.schema).parquet(stored)))
 
 
 def catalog_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:

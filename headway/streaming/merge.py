@@ -56,8 +56,7 @@ def silver_dedup_merge(spark: SparkSession, folder: str, output: str | None = No
         rows = enrich_positions(pos, st, stops, routes).select(*ORDER, *SILVER_COLUMNS, "_silver")
         stored = s.read.parquet(f"{out}/table/version={batch_id - 1}") if batch_id > 0 else None
         merge_silver(stored, rows).write.mode("overwrite").parquet(f"{out}/table/version={batch_id}")
-        with open_marker(out, batch_id):
-            pass
+        s.createDataFrame([(batch_id,)], "version int").write.mode("overwrite").parquet(f"{out}/_current")
 
     q = (table_stream(spark, folder, "vehicle_messages", max_files=max_files).writeStream
          .foreachBatch(process).option("checkpointLocation", f"{out}/_checkpoint")
@@ -68,24 +67,8 @@ def silver_dedup_merge(spark: SparkSession, folder: str, output: str | None = No
     return read_current(spark, out)
 
 
-class open_marker:
-    """Records the last completed version next to the table."""
-
-    def __init__(self, out: str, version: int):
-        self.out, self.version = out, version
-
-    def __enter__(self):
-        return self
-
-    def __exit__(self, *exc):
-        if exc[0] is None:
-            spark = SparkSession.getActiveSession()
-            spark.createDataFrame([(self.version,)], "version int").write.mode("overwrite").parquet(
-                f"{self.out}/_current")
-        return False
-
-
 def read_current(spark: SparkSession, out: str) -> DataFrame:
+    """The silver rows of the last completed version."""
     version = spark.read.parquet(f"{out}/_current").first()[0]
     return (spark.read.parquet(f"{out}/table/version={version}").filter("_silver")
             .select(*SILVER_COLUMNS))
