@@ -27,6 +27,18 @@ def test_chain_of_edits_is_one_group(spark):
     assert {r.group_id for r in near_copies(documents(spark, texts)).collect()} == {0}
 
 
+def test_copies_join_through_their_source_whatever_its_id(spark):
+    words = [f"w{i}" for i in range(600)]
+    rng = np.random.default_rng(1)
+    texts = [(1000, " ".join(words))]
+    for copy in range(600):
+        edited = list(words)
+        for place in rng.choice(120, 8, replace=False) * 5:
+            edited[place] = f"edit{copy}"
+        texts.append((copy, " ".join(edited)))
+    assert {r.group_id for r in near_copies(documents(spark, texts)).collect()} == {0}
+
+
 def test_odd_documents(spark):
     rows = near_copies(documents(spark, odd_texts())).collect()
     assert len(rows) == len(odd_texts())
