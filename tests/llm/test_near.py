@@ -39,6 +39,14 @@ def test_copies_join_through_their_source_whatever_its_id(spark):
     assert {r.group_id for r in near_copies(documents(spark, texts)).collect()} == {0}
 
 
+def test_few_copies_are_found_among_many_texts_with_a_shared_passage(spark):
+    passage = prose(1, 260)
+    texts = [(i, f"{passage} {prose(1000 + i, 60)}") for i in range(600)]
+    texts += [(2000 + i, texts[i][1] + " more") for i in range(300, 310)]
+    got = {r.doc_id: r.group_id for r in near_copies(documents(spark, texts)).collect()}
+    assert all(got[2000 + i] == got[i] for i in range(300, 310)) and len(set(got.values())) == 600
+
+
 def test_odd_documents(spark):
     rows = near_copies(documents(spark, odd_texts())).collect()
     assert len(rows) == len(odd_texts())
