@@ -34,9 +34,16 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{14,}+"),
     SecretRule("hex", r"[0-9a-f]{16,}+"),
 )
+# A private key runs to its END line; without one, over the lines of base64
+# (or of its two headers) that follow, also where they stand in quotes.
+_GAP = r"""(?:[\s"'+,#>*|]|\\[nrt])*+"""
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info): [^\n\\]*+)*+(?:{_GAP}[A-Za-z0-9+/]{{16,}}+=*+)*+"
+    rf"(?:{_GAP}[A-Za-z0-9+/]++=*+(?=[\"']?\x20*+(?:\r?\n|\\[nr]|$)))?)")
 # Public formats of widely used credentials.
 MORE_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", _PRIVATE_KEY),
     SecretRule("github", r"gh[opsur]_[A-Za-z0-9]{36,}+"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}+"),
     SecretRule("google", r"AIza[A-Za-z0-9_-]{35}"),
@@ -44,7 +51,7 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 # Raise this with every change of the rules, so that the ledger scans anew.
-RULE_VERSION = 1
+RULE_VERSION = 2
 
 LEDGER = "rule_version int, blob string, spans array<struct<start: long, rank: int, end: long>>"
 
@@ -122,7 +129,8 @@ def with_secrets(docs: DataFrame, ledger: str, text_col: str = "text") -> DataFr
 
 def redact(text: Column, rules: tuple[SecretRule, ...] = RULES) -> Column:
     """Replace everything that the rules find by ``[SECRET]``."""
-    for rule in rules:
+    # Keys go first: another rule could blank a part of one and hide the rest.
+    for rule in sorted(rules, key=lambda rule: rule.kind != "private_key"):
         pattern = rule.pattern.replace("]+)", f"]{{{rule.least},}})") if rule.group else rule.pattern
         text = F.regexp_replace(text, pattern, "[SECRET]")
     return text
