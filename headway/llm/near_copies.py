@@ -145,7 +145,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, bands: Bands = Bands())
     spark = docs.sparkSession
     checkpoint_root(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    with _drop_finished_shuffles(spark):
+    with drop_finished_shuffles(spark):
         idf = spark.sparkContext.broadcast(inverse_frequencies(docs))
         signed = docs.mapInArrow(lambda batches: _sign(batches, idf.value, bands),
                                  "doc_id long, words binary, bands array<long>, samples binary").checkpoint()
@@ -177,7 +177,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, bands: Bands = Bands())
 
 
 @contextmanager
-def _drop_finished_shuffles(spark: SparkSession) -> Iterator[None]:
+def drop_finished_shuffles(spark: SparkSession) -> Iterator[None]:
     """Delete the shuffle files of a query when it ends.  The search stores the
     result of each step, so none of its shuffles is read again."""
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
