@@ -9,6 +9,7 @@ the paragraph also shares enough word pairs with one of its templates.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -74,6 +75,7 @@ TEMPLATES = {
 }
 # Paragraphs that speak of licences without naming a known one.
 OTHER_NOTICES = (
+    "All rights reserved.",
     "All rights reserved. No part of this publication may be reproduced without prior written permission.",
     "This software is provided under the terms of a commercial license agreement.",
     "See the license file for the terms of use of this product.",
@@ -84,40 +86,52 @@ OTHER_NOTICES = (
 )
 
 
-def grams(text: str) -> np.ndarray:
+# Words of the stretches in which a longer paragraph is examined.  The last is
+# longer than any template; the first suits a licence identifier.
+WINDOWS = (5, 10, 25, 90)
+_WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
+
+
+def grams(words: np.ndarray) -> np.ndarray:
     """Hashes of the words and word pairs of a paragraph."""
-    words = word_hashes(text)
     return np.concatenate([words, shingle_hashes(words, 2)]) if len(words) > 1 else words
 
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """``known`` holds the ascending hashes of the templates' words and pairs."""
+    """``known`` holds the ascending hashes of the templates' words and pairs;
+    ``telling`` marks those that ordinary prose lacks."""
 
     families: tuple[str, ...]
     known: np.ndarray
+    telling: np.ndarray
     weights: np.ndarray
     least: float
     least_notice: float
     pairs: dict[str, tuple[np.ndarray, ...]]
 
-    def features(self, found: np.ndarray) -> np.ndarray | None:
-        """Share of the paragraph per known word or pair, then the share of
-        all others and a constant; None if it has no known one."""
+    def find(self, found: np.ndarray) -> np.ndarray:
+        """Place of each hash among the known ones, -1 for others."""
         at = np.searchsorted(self.known, found)
         at[at == len(self.known)] = 0
-        hits = at[self.known[at] == found]
+        return np.where(self.known[at] == found, at, -1)
+
+    def features(self, at: np.ndarray) -> np.ndarray | None:
+        """Share of the paragraph per known word or pair, then the share of
+        all others and a constant; None if it has no known one."""
+        hits = at[at >= 0]
         if not len(hits):
             return None
         row = np.bincount(hits, minlength=len(self.known) + 2).astype(np.float64)
-        row[-2] = len(found) - len(hits)
+        row[-2] = len(at) - len(hits)
         row[:-1] /= np.sqrt((row[:-1] ** 2).sum())
         row[-1] = 1
         return row
 
-    def classify(self, text: str, overlap: float = 0.6) -> tuple[str, float] | None:
-        """Family and probability of a paragraph; None for ordinary prose."""
-        row = self.features(grams(text))
+    def classify(self, words: np.ndarray, at: np.ndarray,
+                 overlap: float = 0.6) -> tuple[str, float] | None:
+        """Family and probability of a stretch of words; None for ordinary prose."""
+        row = self.features(at)
         if row is None:
             return None
         chances = softmax(row @ self.weights)
@@ -125,17 +139,77 @@ class LicenceModel:
         if self.families[best] == PROSE or 1 - chances[self.families.index(PROSE)] < self.least_notice:
             return None
         family, chance = self.families[best], float(chances[best])
-        if family != UNKNOWN and (chance < self.least or self.likeness(family, text) < overlap):
+        if family != UNKNOWN and (chance < self.least or self.likeness(family, words) < overlap):
             family = UNKNOWN
         return family, chance
 
-    def likeness(self, family: str, text: str) -> float:
-        """Greatest share of word pairs that the paragraph and a template of
-        the family have in common, counted in the shorter of the two."""
-        own = np.unique(shingle_hashes(word_hashes(text), 2))
+    def notices(self, line: str) -> list[tuple[str, float, int, int]]:
+        """Family, probability, start and end (characters) of the notices in a
+        paragraph of any length.
+
+        A short paragraph is judged as a whole, a longer one in overlapping
+        windows of several lengths.  Where windows with a notice overlap, the
+        one that shares most with a template counts, then the more probable;
+        windows of the same family join.
+        """
+        words = word_hashes(line)
+        singles = self.find(words)
+        pairs = self.find(shingle_hashes(words, 2) if len(words) > 1 else words[:0])
+        telling = np.union1d(*(np.flatnonzero((at >= 0) & self.telling[at]) for at in (singles, pairs)))
+        if not len(telling):
+            return []
+
+        def judge(start: int, end: int) -> tuple[str, float] | None:
+            return self.classify(words[start:end], np.concatenate([singles[start:end], pairs[start:end - 1]]))
+
+        if len(words) <= WINDOWS[-1]:
+            verdict = judge(0, len(words))
+            if verdict and (verdict[0] != UNKNOWN or len(words) <= WINDOWS[0]):
+                return [(*verdict, 0, len(line))]
+        found = []
+        for size in WINDOWS:
+            step = size // 2
+            # Only windows that hold a telling word or pair.
+            firsts = np.unique(np.maximum(telling // step - np.arange(2)[:, None], 0)) * step
+            for start in np.unique(np.minimum(firsts, max(0, len(words) - size))).tolist():
+                end = min(start + size, len(words))
+                verdict = judge(start, end)
+                if verdict:
+                    shared, start, end = self.extent(verdict[0], words, start, end)
+                    found.append((-shared, -verdict[1], start, end, verdict[0]))
+        kept: list[list] = []
+        for _, chance, start, end, family in sorted(found):
+            over = [k for k in kept if start < k[3] and k[2] < end]
+            if not over:
+                kept.append([family, -chance, start, end])
+            elif len(over) == 1 and over[0][0] == family:
+                over[0][2:] = min(start, over[0][2]), max(end, over[0][3])
+        if not kept:
+            return []
+        places = [match.span() for match in _WORD.finditer(line)]
+        return [(family, chance, places[start][0], places[end - 1][1])
+                for family, chance, start, end in sorted(kept, key=lambda k: k[2])]
+
+    def likeness(self, family: str, words: np.ndarray) -> float:
+        """Greatest share of word pairs that a stretch of words and a template
+        of the family have in common, counted in the shorter of the two."""
+        own = np.unique(shingle_hashes(words, 2))
         return max((len(np.intersect1d(own, pairs, assume_unique=True)) / max(1, min(len(own), len(pairs)))
                     for pairs in self.pairs[family]), default=0.0)
 
+    def extent(self, family: str, words: np.ndarray, start: int, end: int) -> tuple[int, int, int]:
+        """How many word pairs a notice shares with its template, and where it
+        begins and ends, given a window that holds some of it."""
+        first = max(0, start - WINDOWS[-1])
+        own = shingle_hashes(words[first:end + WINDOWS[-1]], 2)
+        best = 0, start, end
+        for pairs in self.pairs.get(family, ()):
+            shared = np.flatnonzero(np.isin(own, pairs)) + first
+            for block in np.split(shared, np.flatnonzero(np.diff(shared) > 4) + 1):
+                if len(block) > best[0] and block[0] < end and block[-1] + 2 > start:
+                    best = len(block), int(block[0]), int(block[-1]) + 2
+        return best
+
 
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=-1, keepdims=True))
@@ -153,22 +227,26 @@ def train(prose: list[str], variants: int = 40, steps: int = 300, seed: int = 7)
     rng = np.random.Generator(np.random.PCG64(seed))
     families = (*TEMPLATES, UNKNOWN, PROSE)
     texts = {**TEMPLATES, UNKNOWN: OTHER_NOTICES}
-    known = np.unique(np.concatenate([grams(t) for group in texts.values() for t in group]))
+    known = np.unique(np.concatenate([grams(word_hashes(t)) for group in texts.values() for t in group]))
     pairs = {f: tuple(np.unique(shingle_hashes(word_hashes(t), 2)) for t in group) for f, group in TEMPLATES.items()}
-    model = LicenceModel(families, known, np.zeros((len(known) + 2, len(families))), 0.0, 0.0, pairs)
     prose = prose or ["A day of rain, then sun over the hills and the river."]
+    telling = ~np.isin(known, np.concatenate([grams(word_hashes(t)) for t in prose]))
+    model = LicenceModel(families, known, telling, np.zeros((len(known) + 2, len(families))), 0.0, 0.0, pairs)
 
     rows, labels = [], []
     for label, family in enumerate(families):
         for text in prose if family == PROSE else texts[family]:
-            for turn in range(1 if family == PROSE else variants):
+            for turn in range(2 if family == PROSE else variants):
                 words = text.split()
-                if turn:
+                if turn and family == PROSE:  # a window of it
+                    first = rng.integers(len(words) or 1)
+                    words = words[first:first + rng.integers(WINDOWS[0], WINDOWS[2])]
+                elif turn:
                     keep = rng.random(len(words)) > 0.3 * rng.random()
                     words = [w for w, k in zip(words, keep) if k] or words
                     around = prose[rng.integers(len(prose))].split()[:rng.integers(0, 12)]
                     words = around + words if rng.random() < 0.5 else words + around
-                row = model.features(grams(" ".join(words)))
+                row = model.features(model.find(grams(word_hashes(" ".join(words)))))
                 if row is not None:
                     rows.append(row)
                     labels.append(label)
@@ -184,20 +262,21 @@ def train(prose: list[str], variants: int = 40, steps: int = 300, seed: int = 7)
     chances = softmax(x[out] @ model.weights)
     right = chances[np.arange(out.sum()), y[out]][chances.argmax(axis=1) == y[out]]
     notice = 1 - chances[y[out] == len(families) - 1, -1]
-    return LicenceModel(families, known, model.weights, float(np.quantile(right, 0.02)) if len(right) else 0.0,
+    return LicenceModel(families, known, telling, model.weights, float(np.quantile(right, 0.02)) if len(right) else 0.0,
                         float(np.quantile(notice, 0.999)) if len(notice) else 0.5, pairs)
 
 
-def sample_prose(docs: DataFrame, documents: int = 800, lines: int = 5) -> list[str]:
+def sample_prose(docs: DataFrame, documents: int = 800, lines: int = 5, chars: int = 1000) -> list[str]:
     """Paragraphs without licence words from a bounded sample of documents,
-    chosen by a hash of their id."""
+    chosen by a hash of their id: the first ``lines`` of each, up to ``chars``
+    characters."""
     # The ids are chosen first, so that no task sends more than numbers.
     chosen = docs.select("doc_id").filter("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     prose = F.filter(F.split("text", "\n"), lambda line: ~line.rlike(
         "(?i)licen|copyright|rights|spdx|public domain") & (F.length(line) > 0))
     picked = (docs.filter(F.col("doc_id").isin([row["doc_id"] for row in chosen.collect()]) & F.col("text").isNotNull())
               .select("doc_id", F.slice(prose, 1, lines).alias("lines")).orderBy("doc_id").collect())
-    return [line[:1000] for row in picked for line in row["lines"]]
+    return [line[:chars] for row in picked for line in row["lines"]]
 
 
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
@@ -218,10 +297,8 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
             for text in batch.column("text"):
                 found, start = [], 0
                 for line in (text.as_py() or "").split("\n"):
-                    verdict = model.classify(line) if line else None
-                    if verdict:
-                        found.append({"family": verdict[0], "chance": verdict[1],
-                                      "start": start, "end": start + len(line)})
+                    found += [{"family": family, "chance": chance, "start": start + first, "end": start + last}
+                              for family, chance, first, last in model.notices(line)]
                     start += len(line) + 1
                 notices.append(found)
             yield pa.RecordBatch.from_arrays(
