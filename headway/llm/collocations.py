@@ -113,6 +113,15 @@ def _words(rows: pa.RecordBatch) -> Words:
     return Words([text or "" for text in rows.column("text").to_pylist()], rows.column("language").to_numpy())
 
 
+def _distinct(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal fingerprints together, and where in it each
+    group begins.  Groups that share one half may be cut into several."""
+    order = np.argsort(marks[0], kind="stable")
+    new = np.ones(len(order), bool)
+    new[1:] = (marks[:, order[1:]] != marks[:, order[:-1]]).any(axis=0)
+    return order, np.flatnonzero(new)
+
+
 def _count(batches: Iterable[pa.RecordBatch], sizes: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
     """Fingerprints of the phrases of some texts, how often each occurs, and
     the id of a document that holds it."""
@@ -122,36 +131,34 @@ def _count(batches: Iterable[pa.RecordBatch], sizes: tuple[int, ...]) -> Iterato
             doc_ids = rows.column("doc_id").to_numpy()
             for size in sizes:
                 first, marks = words.phrases(size)
-                order = np.argsort(marks[0], kind="stable")
-                marks = marks[:, order]
-                new = np.ones(len(order), bool)
-                new[1:] = (marks[:, 1:] != marks[:, :-1]).any(axis=0)
-                at = np.flatnonzero(new)
+                order, at = _distinct(marks)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(marks[0, at].view(np.int64)), pa.array(marks[1, at].view(np.int64)),
+                    [*(pa.array(half[order[at]].view(np.int64)) for half in marks),
                      pa.array(np.diff(np.append(at, len(order)))), pa.array(doc_ids[words.text[first[order[at]]]])],
                     ["mark", "check", "n", "doc_id"])
 
 
 def _look_up(batches: Iterable[pa.RecordBatch], sizes: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
-    """Write out the phrases that a document is asked for."""
+    """Write out the phrases that documents are asked for."""
     for batch in batches:
-        for row in range(batch.num_rows):
-            rows = batch.slice(row, 1)
-            wanted = {(w["mark"], w["check"]): w["n"] for w in rows.column("wanted")[0].as_py()}
-            keys = np.array([mark for mark, _ in wanted], np.int64)
-            words, found = _words(rows), []
+        for rows in _portions(batch):
+            wanted = rows.column("wanted").flatten()
+            keys = wanted.field("mark").to_numpy()
+            counts = dict(zip(zip(keys.tolist(), wanted.field("check").to_pylist()), wanted.field("n").to_pylist()))
+            words, langs, found = _words(rows), rows.column("lang").to_pylist(), []
             for size in sizes:
                 first, marks = words.phrases(size)
                 marks = marks.view(np.int64)
                 near = np.flatnonzero(np.isin(marks[0], keys))
+                order, at = _distinct(marks[:, near])
+                near = near[order[at]]
                 for place, mark, check in zip(first[near].tolist(), *marks[:, near].tolist()):
-                    n = wanted.pop((mark, check), None)
+                    n = counts.pop((mark, check), None)
                     if n is not None:
-                        found.append({"lang": rows.column("lang")[0].as_py(), "size": size,
-                                      "phrase": words.written(place, size), "n": n})
-            yield pa.RecordBatch.from_pylist(found, pa.schema([
-                ("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()), ("n", pa.int64())]))
+                        found.append((langs[words.text[place]], size, words.written(place, size), n))
+            columns = zip(*found) if found else [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
+                columns, (pa.string(), pa.int32(), pa.string(), pa.int64()))], ["lang", "size", "phrase", "n"])
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
@@ -226,12 +233,12 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, limit: int
             .filter(F.col("within").isNull() | (100 * F.col("within") < 50 * F.col("a"))))
 
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order).cast("long"))
+    ranked = kept.withColumn("rank", F.row_number().over(order))
     if limit is not None:
         ranked = ranked.filter(F.col("rank") <= limit)
     totals = known.filter("size = 0").select("lang", "n")
     return ranked.join(F.broadcast(totals), "lang").select(
-        "lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
