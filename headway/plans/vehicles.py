@@ -83,7 +83,7 @@ def late_message_audit(spark: SparkSession, folder: str, watermark_s: int = WATE
 
 def vehicle_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """The latest report of every vehicle by vehicle timestamp."""
-    rows = positions(spark, folder).filter(F.col("vehicleId").isNotNull() & signed_digits("timestamp"))
+    rows = positions(spark, folder).filter(F.col("vehicleId").isNotNull() & signed_long("timestamp").isNotNull())
     latest = F.max(F.struct(signed_long("timestamp").alias("ts"), *[F.col(c) for c in ARRIVAL_ORDER],
                             "tripId", "routeId", "currentStopSequence", "currentStatus",
                             "occupancyStatus", "latitude", "longitude")).alias("s")

@@ -53,24 +53,10 @@ def trigger_args(once: bool) -> dict:
     return {"availableNow": True} if once else {"processingTime": PRODUCTION_TRIGGER}
 
 
-class UpsertLog:
-    """A keyed table kept as a log of micro-batch outputs.
-
-    Each micro-batch writes its changed rows to its own folder (rewritten
-    whole if the batch is replayed after a failure, so replays never
-    duplicate); the current table is, per key, the row of the latest batch.
-    """
-
-    def __init__(self, path: str, keys: list[str]):
-        self.path = path
-        self.keys = keys
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
-        cols = [c for c in log.columns if c not in self.keys and c != "batch"]
-        latest = F.max(F.struct(F.col("batch"), *[F.col(c) for c in cols])).alias("_l")
-        return log.groupBy(*self.keys).agg(latest).select(
-            *self.keys, *[F.col(f"_l.{c}").alias(c) for c in cols])
+def message_stream(spark: SparkSession, folder: str, source: str | None = None,
+                   max_files: int | None = None) -> DataFrame:
+    """The raw topic as a stream: a landing folder of message files when
+    ``source`` is given, else the landed table of ``folder``."""
+    if source is None:
+        return table_stream(spark, folder, "vehicle_messages", max_files=max_files)
+    return read_topic_stream(spark, source, max_files=max_files)

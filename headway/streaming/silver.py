@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from headway.functions.geo import haversine_m
-from headway.functions.text import signed_digits, signed_long
-from headway.functions.time import instant
 from headway.operators.catalogs import parse_catalog_messages
 from headway.operators.asof import enrich_as_of
 from headway.operators.enrich import (compact_schedule, enrich_routes, enrich_stop_times, enrich_stops,
@@ -15,9 +13,11 @@ from headway.operators.positions import drop_in_transit, valid_positions
 from headway.schemas import SILVER_COLUMNS, TOPIC_ANOMALIES, TOPIC_ENRICHED
 from headway.session import run_folder
 from headway.sources.tables import Tables
-from headway.streaming.io import read_topic_stream, table_stream, trigger_args
+from headway.streaming.io import message_stream, table_stream, trigger_args
+from headway.streaming.merge import run_batches, unseen_reports
+from headway.streaming.store import PartitionedTable
 
-DEDUPE_HORIZON = "3 hours"
+ALERT_COLUMNS = ("id", "vehicleId", "routeId", "routeName", "stopId", "stopName", "timestamp", "latitude", "longitude")
 
 
 def enrich_stream(positions: DataFrame, stop_times: DataFrame, stops: DataFrame,
@@ -32,14 +32,6 @@ def enrich_stream(positions: DataFrame, stop_times: DataFrame, stops: DataFrame,
             .transform(lambda d: enrich_routes(d, routes)))
 
 
-def message_stream(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
-    """The raw topic as a stream: a landing folder of message files when
-    ``source`` is given, else the landed table of ``folder``."""
-    if source is None:
-        return table_stream(spark, folder, "vehicle_messages")
-    return read_topic_stream(spark, source)
-
-
 def silver_stream_rows(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
     pos = drop_in_transit(valid_positions(message_stream(spark, folder, source)))
@@ -93,38 +85,30 @@ def silver_anomaly_routing(spark: SparkSession, folder: str, output: str | None
         *[f"{out}/{t}/messages" for t in (TOPIC_ANOMALIES, TOPIC_ENRICHED)])
 
 
-def deduped_stream(positions: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Drop republished copies of a report in a stream.  Copies of one report
-    arrive within ``horizon`` of each other; state older than that is
-    evicted by the watermark.  The watermark follows the time of arrival, so
-    a vehicle with a wrong clock discards nobody's reports.  Reports without
-    a usable timestamp are keyed by their own message position, so they all
-    pass."""
-    usable = signed_digits("timestamp")
-    keyed = (positions.withColumn("_et", F.coalesce(instant(signed_long("timestamp")), "append_ts"))
-             .withColumn("_k1", F.when(usable, F.col("id")).otherwise(F.col("kafka_partition").cast("string")))
-             .withColumn("_k2", F.when(usable, F.col("timestamp")).otherwise(F.col("kafka_offset").cast("string")))
-             .withWatermark("append_ts", horizon))
-    return keyed.dropDuplicatesWithinWatermark(["_k1", "_k2"]).drop("_k1", "_k2")
-
-
-def live_anomaly_feed(spark: SparkSession, folder: str, output: str | None = None,
-                      once: bool = True) -> DataFrame:
-    """One alert message per distinct anomalous report, as it arrives."""
+def live_anomaly_feed(spark: SparkSession, folder: str, output: str | None = None, once: bool = True,
+                      source: str | None = None, max_files: int | None = None) -> DataFrame:
+    """One alert message per distinct anomalous report, as it arrives.
+
+    An index of all reports seen so far tells copies, however late they come
+    and whatever was restarted in between."""
     out = output or run_folder(spark, "live_anomaly_feed")
     t = Tables(spark, folder)
-    pos = deduped_stream(valid_positions(table_stream(spark, folder, "vehicle_messages")))
-    rows = enrich_stream(drop_in_transit(pos), t.stop_times, t.stops, t.routes).filter("anomaly")
-    alerts = rows.select("id", "vehicleId", "routeId", "routeName", "stopId", "stopName", "timestamp",
-                         "latitude", "longitude",
-                         haversine_m("latitude", "longitude", "stopLat", "stopLon").alias("distance_m"))
-    q = (alerts.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{out}/_checkpoint").option("path", f"{out}/alerts")
-         .trigger(**trigger_args(once)).start())
+    schedule, stops, routes = compact_schedule(t.stop_times).cache(), t.stops, t.routes
+    index = PartitionedTable(spark, f"{out}/seen", "id string, timestamp string")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with unseen_reports(index, valid_positions(batch), batch_id) as new:
+            rows = enrich_stops(enrich_stop_times(drop_in_transit(new), schedule), stops)
+            distance = haversine_m("latitude", "longitude", "stopLat", "stopLon").alias("distance_m")
+            (enrich_routes(rows, routes).filter("anomaly").select(*ALERT_COLUMNS, distance)
+             .write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}"))
+
+    query = run_batches(message_stream(spark, folder, source, max_files), process, out, once)
     if not once:
-        return q
-    q.awaitTermination()
-    return spark.read.schema(alerts.schema).parquet(f"{out}/alerts")
+        return query
+    types = {field.name: field.dataType.simpleString() for field in _silver_schema().fields}
+    ddl = ", ".join(f"`{name}` {types[name]}" for name in ALERT_COLUMNS)
+    return spark.read.schema(f"{ddl}, distance_m double").parquet(f"{out}/alerts").drop("batch")
 
 
 def topic_mirror(spark: SparkSession, folder: str, output: str | None = None, once: bool = True,

@@ -1,87 +1,92 @@
-"""Windowed summaries maintained from the position stream.
+"""Windowed summaries and current states maintained from the position stream.
 
-Event time is the vehicle timestamp.  Windows stay open, so a report counts
-however late it is; only the memory of copies is bounded, by their time of
-arrival.  Each micro-batch upserts the windows it changed.
+Event time is the vehicle timestamp.  The reports are kept once each, in parts
+by hour; a batch computes the windows of the hours it changed anew from their
+reports.  So a report counts however late it is, copies count once, and medians
+are exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from collections.abc import Callable
 
-from headway.functions.text import signed_digits
-from headway.operators.analytics import delay_stats
-from headway.operators.enrich import with_service_delay
-from headway.operators.positions import drop_in_transit, valid_positions
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from headway.functions.text import signed_digits, signed_long
+from headway.operators import analytics
+from headway.operators.enrich import compact_schedule, enrich_stop_times, with_service_delay
+from headway.operators.positions import valid_positions
 from headway.session import run_folder
 from headway.sources.tables import Tables
-from headway.streaming.io import UpsertLog, table_stream, trigger_args
-from headway.streaming.silver import deduped_stream, enrich_stream
+from headway.streaming.io import message_stream
+from headway.streaming.merge import ARRIVAL, hour_part, merge_reports, run_batches
+from headway.streaming.store import PartitionedTable
 
-LATENESS = "3 hours"
+REPORT = (f"{ARRIVAL}, id string, timestamp string, routeId string, occupancyStatus string, currentStatus string, "
+          "service_delay long")
+DELAYS = ("routeId string, window_start timestamp, n long, mean_delay double, min_delay long, max_delay long, "
+          "median_delay long, p90_delay long")
+OCCUPANCY = "routeId string, window_start timestamp, occupancy_status string, n long, share double"
 
 
-def _enriched_stream(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    pos = deduped_stream(valid_positions(table_stream(spark, folder, "vehicle_messages")), LATENESS)
-    return with_service_delay(enrich_stream(drop_in_transit(pos), t.stop_times, t.stops, t.routes))
+def _summarise(spark: SparkSession, folder: str, out: str, once: bool, source: str | None, max_files: int | None,
+               summary: Callable[[DataFrame], DataFrame], columns: str) -> DataFrame:
+    schedule = compact_schedule(Tables(spark, folder).stop_times).cache()
+    reports = PartitionedTable(spark, f"{out}/reports", REPORT)
+    windows = PartitionedTable(spark, f"{out}/windows", columns)
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        usable = valid_positions(batch).filter(signed_digits("timestamp"))
+        changed = merge_reports(reports, with_service_delay(enrich_stop_times(usable, schedule)), batch_id)
+        kept = reports.read(changed).filter(~F.col("currentStatus").eqNullSafe("IN_TRANSIT_TO"))
+        found = summary(kept)
+        windows.replace(found.withColumn("part", hour_part(F.unix_seconds("window_start"))), batch_id,
+                        changed)
 
-def _run(agg: DataFrame, log: UpsertLog, out: str, once: bool):
-    q = (agg.writeStream.outputMode("update").foreachBatch(log.write)
-         .option("checkpointLocation", f"{out}/_checkpoint").trigger(**trigger_args(once)).start())
-    if once:
-        q.awaitTermination()
-    return q
+    query = run_batches(message_stream(spark, folder, source, max_files), process, out, once)
+    return windows.read().drop("part") if once else query
 
 
-def delay_summary_stream(spark: SparkSession, folder: str, output: str | None = None,
-                         once: bool = True) -> DataFrame:
+def delay_summary_stream(spark: SparkSession, folder: str, output: str | None = None, once: bool = True,
+                         source: str | None = None, max_files: int | None = None) -> DataFrame:
     """Hourly per-route true-delay statistics, maintained continuously."""
     out = output or run_folder(spark, "delay_summary_stream")
-    rows = _enriched_stream(spark, folder).filter(
-        F.col("service_delay").isNotNull() & F.col("routeId").isNotNull())
-    agg = (rows.groupBy("routeId", F.window("_et", "1 hour").alias("w")).agg(*delay_stats())
-           .select("routeId", F.col("w.start").alias("window_start"), "n", "mean_delay", "min_delay",
-                   "max_delay", "median_delay", "p90_delay"))
-    log = UpsertLog(f"{out}/summary", ["routeId", "window_start"])
-    q = _run(agg, log, out, once)
-    return log.read(spark) if once else q
-
-
-def occupancy_trend_stream(spark: SparkSession, folder: str, output: str | None = None,
-                           once: bool = True) -> DataFrame:
+    return _summarise(spark, folder, out, once, source, max_files, analytics.delay_summary, DELAYS)
+
+
+def occupancy_trend_stream(spark: SparkSession, folder: str, output: str | None = None, once: bool = True,
+                           source: str | None = None, max_files: int | None = None) -> DataFrame:
     """Hourly per-route occupancy status counts and shares, maintained continuously."""
     out = output or run_folder(spark, "occupancy_trend_stream")
-    rows = _enriched_stream(spark, folder).filter(F.col("routeId").isNotNull() & signed_digits("timestamp"))
-    agg = (rows.groupBy("routeId", F.window("_et", "1 hour").alias("w"),
-                        F.coalesce("occupancyStatus", F.lit("ABSENT")).alias("occupancy_status"))
-           .agg(F.count(F.lit(1)).alias("n"))
-           .select("routeId", F.col("w.start").alias("window_start"), "occupancy_status", "n"))
-    log = UpsertLog(f"{out}/counts", ["routeId", "window_start", "occupancy_status"])
-    q = _run(agg, log, out, once)
-    if not once:
-        return q
-    counts = log.read(spark)
-    total = F.sum("n").over(Window.partitionBy("routeId", "window_start"))
-    return counts.select("routeId", "window_start", "occupancy_status", "n", (F.col("n") / total).alias("share"))
-
-
-def vehicle_latest_state_stream(spark: SparkSession, folder: str, output: str | None = None,
-                                once: bool = True) -> DataFrame:
+    return _summarise(spark, folder, out, once, source, max_files, analytics.occupancy_trend, OCCUPANCY)
+
+
+STATE = ("vehicle_id string, timestamp long, tripId string, routeId string, currentStopSequence int, "
+         "currentStatus string, occupancyStatus string, latitude double, longitude double, last_append_ts timestamp, "
+         "kafka_partition int, kafka_offset long")
+
+
+def vehicle_latest_state_stream(spark: SparkSession, folder: str, output: str | None = None, once: bool = True,
+                                source: str | None = None, max_files: int | None = None) -> DataFrame:
     """The latest report of every vehicle, upserted as messages stream in; a
-    late message with an older timestamp never replaces a newer one."""
-    from headway.functions.text import signed_long
+    late message with an older timestamp never replaces a newer one.
+
+    The table has one row per vehicle, in parts by a hash of its id."""
     out = output or run_folder(spark, "vehicle_latest_state")
-    pos = valid_positions(table_stream(spark, folder, "vehicle_messages")).filter(
-        F.col("vehicleId").isNotNull() & signed_digits("timestamp"))
-    latest = F.max(F.struct(signed_long("timestamp").alias("ts"), "append_ts", "kafka_partition",
-                            "kafka_offset", "tripId", "routeId", "currentStopSequence", "currentStatus",
-                            "occupancyStatus", "latitude", "longitude")).alias("s")
-    agg = pos.groupBy(F.col("vehicleId").alias("vehicle_id")).agg(latest).select(
-        "vehicle_id", F.col("s.ts").alias("timestamp"), "s.tripId", "s.routeId", "s.currentStopSequence",
-        "s.currentStatus", "s.occupancyStatus", "s.latitude", "s.longitude",
-        F.col("s.append_ts").alias("last_append_ts"))
-    log = UpsertLog(f"{out}/state", ["vehicle_id"])
-    q = _run(agg, log, out, once)
-    return log.read(spark) if once else q
+    table = PartitionedTable(spark, f"{out}/state", STATE)
+    order = ["timestamp", "last_append_ts", "kafka_partition", "kafka_offset"]
+    payload = [name for name in table.columns.names if name not in ("vehicle_id", *order)]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        reports = valid_positions(batch).select(
+            F.col("vehicleId").alias("vehicle_id"), signed_long("timestamp").alias("timestamp"),
+            F.col("append_ts").alias("last_append_ts"), "kafka_partition", "kafka_offset", *payload)
+        rows = reports.filter("vehicle_id is not null and timestamp is not null").withColumn(
+            "part", F.concat(F.lit("v"), F.pmod(F.xxhash64("vehicle_id"), F.lit(16)).cast("string")))
+        stored = table.read(before=batch_id)
+        latest = stored.unionByName(rows.select(*stored.columns)).groupBy("part", "vehicle_id").agg(
+            F.max(F.struct(*order, *payload)).alias("s")).select("part", "vehicle_id", "s.*")
+        table.replace(latest, batch_id)
+
+    query = run_batches(message_stream(spark, folder, source, max_files), process, out, once)
+    return table.read().drop("part", "kafka_partition", "kafka_offset") if once else query

@@ -2,15 +2,22 @@
 
 import json
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from headway.functions.geo import haversine_m
+from headway.plans.base import enriched
 from headway.plans.catalogs import silver_backfill_as_of
-from headway.plans.delays import delay_summary_hourly
+from headway.plans.delays import delay_summary_hourly, occupancy_trend
 from headway.plans.silver import vehicle_silver_batch
+from headway.plans.vehicles import vehicle_latest_state
+from headway.schemas import MESSAGE_SCHEMA
 from headway.sources.feed import decode_feed_snapshots, explode_entities
 from headway.sources.gtfs_realtime_schema import feed_message_class
-from headway.streaming import silver as S
+from headway.streaming import merge, silver as S, windows
+from headway.streaming.store import PartitionedTable
 from headway.streaming.windows import delay_summary_stream
 
 
@@ -115,24 +122,72 @@ def test_restart_while_topic_grows(spark, data_root, scratch_dir):
     assert _multiset(final) == _multiset(vehicle_silver_batch(spark, folder))
 
 
-def test_a_wrong_clock_discards_no_later_report(spark, scratch_dir):
-    """Made-up reports: one vehicle's clock says 2100, another report comes
-    in the next batch, and a copy of it in the third."""
-    from headway.operators.positions import valid_positions
-    from headway.schemas import MESSAGE_SCHEMA
-    from headway.streaming.io import read_topic_stream
-    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
-    reports = [("a", 4102444800), ("b", 1741000000), ("b", 1741000000)]
-    for offset, (entity, clock) in enumerate(reports):
-        text = json.dumps({"id": entity, "vehicle": {"timestamp": str(clock)}})
-        spark.createDataFrame([(0, offset, f"2025-03-03 11:0{offset}:00", "positions", entity, text)],
-                              "kafka_partition int, kafka_offset long, append_ts string, topic string, "
-                              "msg_key string, msg_value string").select(
-            *[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA]).write.mode("append").parquet(landing)
-        kept = S.deduped_stream(valid_positions(read_topic_stream(spark, landing))).select("id", "timestamp")
-        (kept.writeStream.format("parquet").option("path", f"{out}/kept").option("checkpointLocation", f"{out}/state")
-         .trigger(availableNow=True).start().awaitTermination())
-    assert sorted(r.id for r in spark.read.parquet(f"{out}/kept").collect()) == ["a", "b"]
+# Made-up reports: a clock that says 2100, one beyond 64 bits, and one before 1970.
+ODD_CLOCKS = ["4102444800", "99999999999999999999", "-5"]
+
+
+def _part_files(spark, folder, scratch_dir):
+    """The raw topic in five files, dealt by offset and latest messages first,
+    so that copies come in later files than their originals or before them."""
+    landing = f"{scratch_dir}/landing"
+    msgs = spark.read.parquet(f"{folder}/vehicle_messages.parquet")
+    odd = [(9, i, "2025-03-10 12:00:00", "gtfs_realtime", None, json.dumps(
+        {"id": f"odd{i}", "vehicle": {"timestamp": clock, "vehicle": {"id": f"odd{i}"}, "trip": {"routeId": "1"}}}))
+        for i, clock in enumerate(ODD_CLOCKS)]
+    msgs = msgs.unionByName(spark.createDataFrame(odd, "kafka_partition int, kafka_offset long, append_ts string, "
+                                                       "topic string, msg_key string, msg_value string").select(
+        *[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA])).cache()
+    whole = f"{scratch_dir}/tables"
+    msgs.write.parquet(f"{whole}/vehicle_messages.parquet")
+    for name in ("stop_times", "stops", "routes"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{whole}/{name}.parquet")
+    turn = F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(5))
+    for k in range(3):
+        msgs.filter(turn == k).orderBy(F.desc("append_ts")).coalesce(1).write.mode("append").parquet(landing)
+    yield whole, landing
+    for k in range(3, 5):
+        msgs.filter(turn == k).coalesce(1).write.mode("append").parquet(landing)
+    yield whole, landing
+
+
+@pytest.mark.parametrize("stream, batch", [
+    (S.live_anomaly_feed, None), (windows.delay_summary_stream, delay_summary_hourly),
+    (windows.occupancy_trend_stream, occupancy_trend), (windows.vehicle_latest_state_stream, vehicle_latest_state),
+    (merge.silver_dedup_merge, None)], ids=lambda job: getattr(job, "__name__", ""))
+def test_any_order_and_cut_of_batches_gives_the_batch_result(spark, data_root, scratch_dir, stream, batch):
+    for whole, landing in _part_files(spark, os.path.join(data_root, "sf0.001"), scratch_dir):
+        # The second pass restarts the job where the first one stopped.
+        result = stream(spark, whole, output=f"{scratch_dir}/out", source=landing, max_files=1)
+    if batch is None:
+        expected = enriched(spark, whole, dedupe=True)
+        if stream is S.live_anomaly_feed:
+            expected = expected.filter("anomaly").withColumn(
+                "distance_m", haversine_m("latitude", "longitude", "stopLat", "stopLon"))
+        expected = expected.select(*result.columns)
+    else:
+        expected = batch(spark, whole).select(*result.columns)
+    got = rounded(result)
+    assert got == rounded(expected) and sum(got.values()) > 3
+
+
+def rounded(df):
+    return Counter(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, scratch_dir):
+    table = PartitionedTable(spark, scratch_dir, "k string, v int")
+    rows = lambda *r: spark.createDataFrame(r, "k string, v int, part string")
+    table.replace(rows(("a", 1, "x"), ("b", 2, "y")), 0)
+    table.replace(rows(("c", 3, "y")), 1)
+    broken = PartitionedTable(spark, scratch_dir, "k string, v int")
+    assert sorted(map(tuple, broken.read(before=1).collect())) == [("a", 1, "x"), ("b", 2, "y")]
+    for _ in range(2):
+        broken.replace(rows(("d", 4, "y")), 1, ["x"])
+        assert sorted(map(tuple, broken.read().collect())) == [("d", 4, "y")]
+    for batch in range(2, 6):
+        broken.replace(rows(("e", batch, "y")), batch)
+    assert [tuple(r) for r in broken.read().collect()] == [("e", 5, "y")]
+    assert len([name for name in os.listdir(f"{scratch_dir}/lists") if name.startswith("batch=")]) <= 4
 
 
 def test_latest_state_stream_equals_batch(spark, data_root, scratch_dir):
