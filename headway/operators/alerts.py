@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from headway.functions.stats import nearest_rank
+from headway.functions.time import instant
 from headway.operators import json_kinds as J
 
 ORDER = ["append_ts", "kafka_partition", "kafka_offset"]
@@ -82,10 +83,19 @@ def alert_intervals(flat: DataFrame) -> DataFrame:
 
 
 def active_alerts_by_route_hour(flat: DataFrame) -> DataFrame:
-    """Distinct alerts naming a route that are active during each UTC hour."""
-    iv = alert_intervals(flat).filter(F.col("active_end") > F.col("active_start"))
-    hours = F.sequence(F.floor(F.col("active_start") / 3600), F.floor((F.col("active_end") - 1) / 3600))
-    return (iv.select("alert_id", "route_id", F.explode(hours).alias("h"))
+    """Distinct alerts naming a route that are active during each UTC hour.
+
+    A start or end that no timestamp can hold counts as missing, so such an
+    alert has no hours.  Long alerts are spread by day before they are by hour,
+    which keeps the lists short.
+    """
+    real = instant(F.col("active_start")).isNotNull() & instant(F.col("active_end")).isNotNull()
+    iv = alert_intervals(flat).filter(real & (F.col("active_end") > F.col("active_start"))).select(
+        "alert_id", "route_id", F.floor(F.col("active_start") / 3600).alias("first"),
+        F.floor((F.col("active_end") - 1) / 3600).alias("last"))
+    days = F.sequence(F.floor(F.col("first") / 24), F.floor(F.col("last") / 24))
+    hours = F.sequence(F.greatest("first", F.col("day") * 24), F.least("last", F.col("day") * 24 + 23))
+    return (iv.withColumn("day", F.explode(days)).select("alert_id", "route_id", F.explode(hours).alias("h"))
             .groupBy("route_id", F.timestamp_seconds(F.col("h") * 3600).alias("hour_start"))
             .agg(F.countDistinct("alert_id").alias("n_alerts")))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = ("vehicle_messages", "catalog_messages", "stop_times", "stops", "routes",
-               "feed_snapshots")
+               "trips", "calendar", "calendar_dates", "agency", "feed_snapshots")
 
 
 # Message tables whose rows cost the most per row to process (JSON parsing).
