@@ -126,35 +126,60 @@ def topic_mirror(spark: SparkSession, folder: str, output: str | None = None, on
     return spark.read.schema("msg_key string, msg_value string").parquet(f"{out}/mirror")
 
 
-def vehicle_silver_changelog_stream(spark: SparkSession, folder: str, output: str | None = None,
-                                    once: bool = True) -> DataFrame:
+def vehicle_silver_changelog_stream(spark: SparkSession, folder: str, output: str | None = None, once: bool = True,
+                                    source: str | None = None, max_files: int | None = None,
+                                    max_wait_s: int = 60) -> DataFrame:
     """Silver enrichment against catalogs that change while the job runs.
 
-    Both topics are read as one stream.  Each micro-batch writes its valid
-    catalog versions to its own folder of a state table (a replayed batch
-    rewrites only its folder) and enriches its positions as of their append
-    time against every version stored by it and earlier batches.  Catalog
-    messages produce no rows; a position is never revisited.
+    Both topics are read as one stream (``source`` may name a landing folder of
+    both).  Catalog versions go to a state table, and a position waits until
+    every version that arrived before it is there.  A run that drains the topics
+    therefore enriches at its end, whatever the order of its batches.  A run
+    that goes on enriches positions once both topics have passed their append
+    time; a quiet topic holds them back for ``max_wait_s`` seconds of append
+    time at most.  Each position is enriched once and never revisited.
     """
     out = output or run_folder(spark, "vehicle_silver_changelog_stream")
-    messages = table_stream(spark, folder, "vehicle_messages").unionByName(
-        table_stream(spark, folder, "catalog_messages"))
+    if source is None:
+        messages = table_stream(spark, folder, "vehicle_messages", max_files=max_files).unionByName(
+            table_stream(spark, folder, "catalog_messages", max_files=max_files))
+    else:
+        messages = message_stream(spark, folder, source, max_files)
     state = f"{out}/_catalog_state"
+    is_catalog = F.col("topic").startswith("cat_")
+    positions = lambda batch: drop_in_transit(valid_positions(batch.filter(~is_catalog)))
+    waiting = PartitionedTable(spark, f"{out}/waiting", positions(messages).schema)
+    latest: dict[bool, float] = {}
+
+    def enrich(rows: DataFrame, name: str) -> None:
+        versions = spark.read.parquet(state).drop("batch")
+        project_silver(enrich_as_of(rows, versions)).write.mode("overwrite").parquet(f"{out}/silver/batch={name}")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        cat = parse_catalog_messages(batch.filter(F.col("topic").startswith("cat_"))).filter("is_valid")
-        cat.drop("msg_value").write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
-        versions = s.read.parquet(state).filter(F.col("batch") <= batch_id).drop("batch")
-        pos = drop_in_transit(valid_positions(batch.filter(~F.col("topic").startswith("cat_"))))
-        rows = project_silver(enrich_as_of(pos, versions))
-        rows.write.mode("overwrite").parquet(f"{out}/silver/batch={batch_id}")
-
-    q = (messages.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/_checkpoint")
-         .trigger(**trigger_args(once)).start())
+        versions = parse_catalog_messages(batch.filter(is_catalog)).filter("is_valid")
+        versions.drop("msg_value").write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+        part = F.lit(f"b{batch_id}")
+        if once:
+            waiting.replace(positions(batch).withColumn("part", part), batch_id)
+            return
+        for row in batch.groupBy(is_catalog.alias("catalog")).agg(F.max(F.unix_micros("append_ts")).alias("at")).collect():
+            latest[row["catalog"]] = max(row["at"], latest.get(row["catalog"], row["at"]))
+        newest = max(latest.values(), default=0)
+        passed = max(newest - max_wait_s * 1_000_000, min(latest.values()) if len(latest) == 2 else 0)
+        rows = waiting.read(before=batch_id).drop("part").unionByName(positions(batch)).persist()
+        ready = F.unix_micros("append_ts") < passed
+        enrich(rows.filter(ready), str(batch_id))
+        waiting.replace(rows.filter(~ready).withColumn("part", part), batch_id, waiting.parts(batch_id))
+        rows.unpersist()
+
+    query = run_batches(messages, process, out, once)
     if not once:
-        return q
-    q.awaitTermination()
+        return query
+    held = waiting.parts()
+    if held:
+        # If this is cut short, the next run writes the same folder again.
+        enrich(waiting.read().drop("part"), f"{max(held.values())}_drained")
+        waiting.clear()
     return spark.read.schema(_silver_schema()).parquet(f"{out}/silver").select(*SILVER_COLUMNS)
 
 

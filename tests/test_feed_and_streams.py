@@ -13,7 +13,7 @@ from headway.plans.catalogs import silver_backfill_as_of
 from headway.plans.delays import delay_summary_hourly, occupancy_trend
 from headway.plans.silver import vehicle_silver_batch
 from headway.plans.vehicles import vehicle_latest_state
-from headway.schemas import MESSAGE_SCHEMA
+from headway.schemas import MESSAGE_SCHEMA, SILVER_SCHEMA
 from headway.sources.feed import decode_feed_snapshots, explode_entities
 from headway.sources.gtfs_realtime_schema import feed_message_class
 from headway.streaming import merge, silver as S, windows
@@ -170,6 +170,32 @@ def test_any_order_and_cut_of_batches_gives_the_batch_result(spark, data_root, s
     assert got == rounded(expected) and sum(got.values()) > 3
 
 
+def test_positions_wait_for_earlier_catalog_versions(spark, data_root, scratch_dir):
+    folder, landing = os.path.join(data_root, "sf0.001"), f"{scratch_dir}/landing"
+    msgs = spark.read.parquet(f"{folder}/vehicle_messages.parquet").unionByName(
+        spark.read.parquet(f"{folder}/catalog_messages.parquet"))
+    # Most positions come before most catalog messages.
+    turn = F.when(F.col("topic").startswith("cat_"), 2).otherwise(0) + F.pmod(F.xxhash64("kafka_offset"), F.lit(2))
+    for k in range(4):
+        msgs.filter(turn == k).coalesce(1).write.mode("append").parquet(landing)
+    for _ in range(2):
+        result = S.vehicle_silver_changelog_stream(spark, folder, f"{scratch_dir}/out", source=landing, max_files=1)
+        assert _multiset(result) == _multiset(silver_backfill_as_of(spark, folder))
+
+
+def test_running_stream_holds_positions_back(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "sf0.001")
+    query = S.vehicle_silver_changelog_stream(spark, folder, scratch_dir, once=False, max_wait_s=5 * 86400)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    early = spark.read.schema(SILVER_SCHEMA).parquet(f"{scratch_dir}/silver").count()
+    rest = S.vehicle_silver_changelog_stream(spark, folder, scratch_dir)
+    assert 0 < early < rest.count()
+    assert _multiset(rest) == _multiset(silver_backfill_as_of(spark, folder))
+
+
 def rounded(df):
     return Counter(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
 
