@@ -9,6 +9,8 @@ be quarantined: parsing never fails the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from headway.functions.text import DECIMAL_TEXT, SIGNED_DIGITS, java_trim
@@ -108,16 +110,18 @@ def _position_columns() -> tuple[dict[str, Column], Column]:
     return values, F.coalesce(is_valid, F.lit(False))
 
 
-def parse_positions(messages: DataFrame, keep_variant: bool = False, keep_raw: bool = False) -> DataFrame:
+def parse_positions(messages: DataFrame, keep_variant: bool = False, keep_raw: bool = False,
+                    carry: Sequence[str] = ()) -> DataFrame:
     """Every message row with ``is_valid`` and the 13 flat position fields.
 
     The message position (partition, offset, append time) is carried
-    through; ``keep_raw`` also keeps topic, key and raw text.  The JSON text
+    through; ``keep_raw`` also keeps topic, key and raw text, ``carry`` names
+    further columns to keep.  The JSON text
     is parsed once per message and each declared path is looked up once,
     inside a one-row generator: filters on the derived columns stay above it
     instead of being rewritten into repeated parses of the text.
     """
-    wanted = META_COLUMNS if keep_raw else ORDER_COLUMNS
+    wanted = [*(META_COLUMNS if keep_raw else ORDER_COLUMNS), *carry]
     meta = [c for c in wanted if c in messages.columns]
     m = [F.col(c) for c in meta]
     parsed = messages.select(*m, J.parse(F.col("msg_value")).alias("_v"))
@@ -133,9 +137,9 @@ def parse_positions(messages: DataFrame, keep_variant: bool = False, keep_raw: b
     return out if keep_variant else out.drop("_v")
 
 
-def valid_positions(messages: DataFrame) -> DataFrame:
+def valid_positions(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Usable vehicle positions only."""
-    return parse_positions(messages).filter("is_valid").drop("is_valid")
+    return parse_positions(messages, carry=carry).filter("is_valid").drop("is_valid")
 
 
 def validate_positions(messages: DataFrame) -> DataFrame:

@@ -44,8 +44,3 @@ def publish_catalog(df: DataFrame, topic: str) -> DataFrame:
     cols = sorted(df.columns)
     value = F.to_json(F.struct(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in cols]))
     return df.select(F.lit(topic).alias("topic"), value.alias("msg_value"))
-
-
-def write_messages(messages: DataFrame, path: str, mode: str = "append") -> None:
-    """Write a message table to a message folder (Parquet)."""
-    messages.write.mode(mode).parquet(path)

@@ -43,14 +43,15 @@ DECODED_FIELDS = [
 ]
 
 
-def scan_feed_snapshots(spark: SparkSession, path: str, binary_files: bool = False) -> DataFrame:
-    """An archive of snapshots: a Parquet table with ``payload``, or a
-    folder of raw ``.pb`` files read as ``binaryFile`` rows."""
-    if binary_files:
-        return (spark.read.format("binaryFile").option("pathGlobFilter", "*.pb").load(path)
-                .select(F.col("path").alias("snapshot_path"), F.col("modificationTime").alias("fetched_at"),
-                        F.col("content").alias("payload")))
-    return spark.read.parquet(path)
+def snapshot_file_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Snapshot files (``.pb``) of a landing folder as they arrive, each read
+    once: ``snapshot_path``, ``fetched_at`` (the file's time) and ``payload``."""
+    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.pb").schema(
+        "path string, modificationTime timestamp, length long, content binary")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.load(path).select(F.col("path").alias("snapshot_path"), F.col("modificationTime").alias("fetched_at"),
+                                    F.col("content").alias("payload"))
 
 
 def _decode_one(cls, payload):

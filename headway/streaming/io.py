@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from headway.schemas import MESSAGE_SCHEMA
@@ -9,36 +12,59 @@ from headway.schemas import MESSAGE_SCHEMA
 PRODUCTION_TRIGGER = "30 seconds"
 
 
-def read_topic_stream(spark: SparkSession, source: str, topic: str | None = None,
-                      starting: str = "earliest", fmt: str = "files",
-                      max_files: int | None = None,
-                      kafka_options: dict | None = None) -> DataFrame:
-    """A message topic as a stream of rows shaped like MESSAGE_SCHEMA.
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A topic to read from or to write to, in the place of a folder.
 
-    ``fmt="kafka"`` subscribes to ``topic`` on the brokers in ``source`` and
-    starts at ``starting`` (``earliest`` or ``latest``) when the query has no
-    checkpoint yet; a restarted query always resumes from its checkpoint.
-    ``fmt="files"`` follows a landing folder of Parquet message files,
-    which always starts from the first file.
+    Needs the ``spark-sql-kafka`` package.  ``starting`` (``earliest`` or
+    ``latest``) counts when a query has no checkpoint yet.  ``options`` go to
+    Kafka's client or to Spark's connector as they are.
     """
-    if fmt == "kafka":
-        reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", source)
-                  .option("subscribe", topic).option("startingOffsets", starting)
-                  .option("failOnDataLoss", "true")
-                  .option("minPartitions", str(spark.sparkContext.defaultParallelism)))
-        for key, value in (kafka_options or {}).items():
-            reader = reader.option(key, value)
-        return reader.load().select(
+
+    servers: str
+    topic: str
+    starting: str = "earliest"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def reader_options(self, cores: int) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": self.starting,
+                "failOnDataLoss": "true", "minPartitions": str(cores), **self.options}
+
+    def writer_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
+
+
+def read_topic_stream(spark: SparkSession, source: str | KafkaTopic, max_files: int | None = None) -> DataFrame:
+    """Messages as a stream of rows shaped like MESSAGE_SCHEMA, from a Kafka
+    topic or from a landing folder of Parquet message files."""
+    if isinstance(source, KafkaTopic):
+        options = source.reader_options(spark.sparkContext.defaultParallelism)
+        return spark.readStream.format("kafka").options(**options).load().select(
             F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
             F.col("timestamp").alias("append_ts"), "topic",
             F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("msg_value"))
-    if starting != "earliest":
-        raise ValueError("a landing folder is always read from its first file")
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    df = reader.parquet(source)
-    return df.filter(F.col("topic") == topic) if topic else df
+    return reader.parquet(source)
+
+
+def write_messages(messages: DataFrame, target: str | KafkaTopic, batch: int | str | None = None) -> None:
+    """Publish ``msg_key`` (if there is one) and ``msg_value`` to a Kafka topic,
+    or all columns to a message folder.
+
+    In a folder, a batch that is written again replaces its own messages; Kafka
+    then gets them twice, which readers tell by the key.  Without ``batch`` they
+    are appended.
+    """
+    if isinstance(target, KafkaTopic):
+        key = F.col("msg_key") if "msg_key" in messages.columns else F.lit(None)
+        (messages.select(key.cast("string").alias("key"), F.col("msg_value").alias("value"))
+         .write.format("kafka").options(**target.writer_options()).save())
+    elif batch is None:
+        messages.write.mode("append").parquet(target)
+    else:
+        messages.write.mode("overwrite").parquet(f"{target}/batch={batch}")
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -53,10 +79,10 @@ def trigger_args(once: bool) -> dict:
     return {"availableNow": True} if once else {"processingTime": PRODUCTION_TRIGGER}
 
 
-def message_stream(spark: SparkSession, folder: str, source: str | None = None,
+def message_stream(spark: SparkSession, folder: str, source: str | KafkaTopic | None = None,
                    max_files: int | None = None) -> DataFrame:
-    """The raw topic as a stream: a landing folder of message files when
-    ``source`` is given, else the landed table of ``folder``."""
+    """The raw topic as a stream: a Kafka topic or a landing folder of message
+    files when ``source`` is given, else the landed table of ``folder``."""
     if source is None:
         return table_stream(spark, folder, "vehicle_messages", max_files=max_files)
     return read_topic_stream(spark, source, max_files=max_files)

@@ -22,7 +22,7 @@ from headway.operators.positions import valid_positions
 from headway.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from headway.session import run_folder
 from headway.sources.tables import Tables
-from headway.streaming.io import message_stream, trigger_args
+from headway.streaming.io import KafkaTopic, message_stream, trigger_args
 from headway.streaming.store import PartitionedTable
 
 ARRIVAL = "append_ts timestamp, kafka_partition int, kafka_offset long"
@@ -82,7 +82,7 @@ def run_batches(stream: DataFrame, process: Callable[[DataFrame, int], None], ou
 
 
 def silver_dedup_merge(spark: SparkSession, folder: str, output: str | None = None, once: bool = True,
-                       source: str | None = None, max_files: int | None = None) -> DataFrame:
+                       source: str | KafkaTopic | None = None, max_files: int | None = None) -> DataFrame:
     """Merge batches of silver rows on (id, timestamp) into a table that
     equals one pass over all messages, however batches are split or replayed."""
     out = output or run_folder(spark, "silver_dedup_merge")

@@ -13,7 +13,7 @@ from headway.operators.positions import drop_in_transit, valid_positions
 from headway.schemas import SILVER_COLUMNS, TOPIC_ANOMALIES, TOPIC_ENRICHED
 from headway.session import run_folder
 from headway.sources.tables import Tables
-from headway.streaming.io import message_stream, table_stream, trigger_args
+from headway.streaming.io import KafkaTopic, message_stream, table_stream, trigger_args, write_messages
 from headway.streaming.merge import run_batches, unseen_reports
 from headway.streaming.store import PartitionedTable
 
@@ -32,14 +32,14 @@ def enrich_stream(positions: DataFrame, stop_times: DataFrame, stops: DataFrame,
             .transform(lambda d: enrich_routes(d, routes)))
 
 
-def silver_stream_rows(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
+def silver_stream_rows(spark: SparkSession, folder: str, source: str | KafkaTopic | None = None) -> DataFrame:
     t = Tables(spark, folder)
     pos = drop_in_transit(valid_positions(message_stream(spark, folder, source)))
     return project_silver(enrich_stream(pos, t.stop_times, t.stops, t.routes))
 
 
 def vehicle_silver_stream(spark: SparkSession, folder: str, output: str | None = None,
-                          once: bool = True, source: str | None = None) -> DataFrame:
+                          once: bool = True, source: str | KafkaTopic | None = None) -> DataFrame:
     """Append silver rows continuously to a Parquet table; the file sink's
     log and the checkpoint make restarts exactly-once.  Returns the table."""
     out = output or run_folder(spark, "vehicle_silver_stream")
@@ -65,29 +65,39 @@ def anomaly_messages(silver: DataFrame) -> DataFrame:
     return silver.select(key.alias("msg_key"), value.alias("msg_value"), "anomaly")
 
 
-def silver_anomaly_routing(spark: SparkSession, folder: str, output: str | None = None,
-                           once: bool = True) -> DataFrame:
-    """Route silver rows to the anomaly topic or the enriched topic: two
-    queries over the same stream, each with its own checkpoint and sink."""
+def silver_anomaly_routing(spark: SparkSession, folder: str, output: str | None = None, once: bool = True,
+                           source: str | KafkaTopic | None = None, targets: dict[str, KafkaTopic] | None = None) -> DataFrame:
+    """Route silver rows to the anomaly topic or the enriched topic as messages.
+
+    Each batch is enriched once and then split.  ``targets`` names the Kafka
+    topic of either kind; by default both are message folders in ``output``.
+    """
     out = output or run_folder(spark, "silver_anomaly_routing")
-    queries = []
-    for topic, cond in ((TOPIC_ANOMALIES, F.col("anomaly")), (TOPIC_ENRICHED, ~F.col("anomaly"))):
-        msgs = anomaly_messages(silver_stream_rows(spark, folder)).filter(cond).select(
-            F.lit(topic).alias("topic"), "msg_key", "msg_value")
-        queries.append(msgs.writeStream.format("parquet").outputMode("append")
-                       .option("checkpointLocation", f"{out}/{topic}/_checkpoint")
-                       .option("path", f"{out}/{topic}/messages").trigger(**trigger_args(once)).start())
-    if not once:
-        return queries
-    for q in queries:
-        q.awaitTermination()
+    t = Tables(spark, folder)
+    schedule, stops, routes = compact_schedule(t.stop_times).cache(), t.stops, t.routes
+    places = {topic: (targets or {}).get(topic, f"{out}/{topic}/messages") for topic in (TOPIC_ANOMALIES, TOPIC_ENRICHED)}
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = enrich_stops(enrich_stop_times(drop_in_transit(valid_positions(batch)), schedule), stops)
+        topic = F.when(F.col("anomaly"), TOPIC_ANOMALIES).otherwise(TOPIC_ENRICHED).alias("topic")
+        routed = anomaly_messages(project_silver(enrich_routes(rows, routes))).select(topic, "msg_key", "msg_value").persist()
+        for name, place in places.items():
+            write_messages(routed.filter(F.col("topic") == name), place, batch_id)
+        routed.unpersist()
+
+    query = run_batches(message_stream(spark, folder, source), process, out, once)
+    folders = [place for place in places.values() if isinstance(place, str)]
+    if not once or not folders:
+        return query
     return spark.read.schema("topic string, msg_key string, msg_value string").parquet(
-        *[f"{out}/{t}/messages" for t in (TOPIC_ANOMALIES, TOPIC_ENRICHED)])
+        *[f"{place}/batch=*" for place in folders])
 
 
 def live_anomaly_feed(spark: SparkSession, folder: str, output: str | None = None, once: bool = True,
-                      source: str | None = None, max_files: int | None = None) -> DataFrame:
-    """One alert message per distinct anomalous report, as it arrives.
+                      source: str | KafkaTopic | None = None, max_files: int | None = None,
+                      target: KafkaTopic | None = None) -> DataFrame:
+    """One alert message per distinct anomalous report, as it arrives: rows of
+    a table in ``output``, and JSON messages on ``target`` if that is given.
 
     An index of all reports seen so far tells copies, however late they come
     and whatever was restarted in between."""
@@ -100,8 +110,12 @@ def live_anomaly_feed(spark: SparkSession, folder: str, output: str | None = Non
         with unseen_reports(index, valid_positions(batch), batch_id) as new:
             rows = enrich_stops(enrich_stop_times(drop_in_transit(new), schedule), stops)
             distance = haversine_m("latitude", "longitude", "stopLat", "stopLon").alias("distance_m")
-            (enrich_routes(rows, routes).filter("anomaly").select(*ALERT_COLUMNS, distance)
-             .write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}"))
+            place = f"{out}/alerts/batch={batch_id}"
+            alerts = enrich_routes(rows, routes).filter("anomaly").select(*ALERT_COLUMNS, distance)
+            alerts.write.mode("overwrite").parquet(place)
+        if target:
+            written = spark.read.schema(alerts.schema).parquet(place)
+            write_messages(written.select(F.col("id").alias("msg_key"), F.to_json(F.struct("*")).alias("msg_value")), target)
 
     query = run_batches(message_stream(spark, folder, source, max_files), process, out, once)
     if not once:
@@ -112,7 +126,7 @@ def live_anomaly_feed(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def topic_mirror(spark: SparkSession, folder: str, output: str | None = None, once: bool = True,
-                 source: str | None = None) -> DataFrame:
+                 source: str | KafkaTopic | None = None) -> DataFrame:
     """Copy every message, key and value unchanged, to a mirror folder; the
     checkpoint makes the copy resume where it stopped, without repeats."""
     out = output or run_folder(spark, "topic_mirror")
@@ -127,7 +141,7 @@ def topic_mirror(spark: SparkSession, folder: str, output: str | None = None, on
 
 
 def vehicle_silver_changelog_stream(spark: SparkSession, folder: str, output: str | None = None, once: bool = True,
-                                    source: str | None = None, max_files: int | None = None,
+                                    source: str | KafkaTopic | None = None, max_files: int | None = None,
                                     max_wait_s: int = 60) -> DataFrame:
     """Silver enrichment against catalogs that change while the job runs.
 

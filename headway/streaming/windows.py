@@ -18,7 +18,7 @@ from headway.operators.enrich import compact_schedule, enrich_stop_times, with_s
 from headway.operators.positions import valid_positions
 from headway.session import run_folder
 from headway.sources.tables import Tables
-from headway.streaming.io import message_stream
+from headway.streaming.io import KafkaTopic, message_stream
 from headway.streaming.merge import ARRIVAL, hour_part, merge_reports, run_batches
 from headway.streaming.store import PartitionedTable
 
@@ -29,7 +29,7 @@ DELAYS = ("routeId string, window_start timestamp, n long, mean_delay double, mi
 OCCUPANCY = "routeId string, window_start timestamp, occupancy_status string, n long, share double"
 
 
-def _summarise(spark: SparkSession, folder: str, out: str, once: bool, source: str | None, max_files: int | None,
+def _summarise(spark: SparkSession, folder: str, out: str, once: bool, source: str | KafkaTopic | None, max_files: int | None,
                summary: Callable[[DataFrame], DataFrame], columns: str) -> DataFrame:
     schedule = compact_schedule(Tables(spark, folder).stop_times).cache()
     reports = PartitionedTable(spark, f"{out}/reports", REPORT)
@@ -48,14 +48,14 @@ def _summarise(spark: SparkSession, folder: str, out: str, once: bool, source: s
 
 
 def delay_summary_stream(spark: SparkSession, folder: str, output: str | None = None, once: bool = True,
-                         source: str | None = None, max_files: int | None = None) -> DataFrame:
+                         source: str | KafkaTopic | None = None, max_files: int | None = None) -> DataFrame:
     """Hourly per-route true-delay statistics, maintained continuously."""
     out = output or run_folder(spark, "delay_summary_stream")
     return _summarise(spark, folder, out, once, source, max_files, analytics.delay_summary, DELAYS)
 
 
 def occupancy_trend_stream(spark: SparkSession, folder: str, output: str | None = None, once: bool = True,
-                           source: str | None = None, max_files: int | None = None) -> DataFrame:
+                           source: str | KafkaTopic | None = None, max_files: int | None = None) -> DataFrame:
     """Hourly per-route occupancy status counts and shares, maintained continuously."""
     out = output or run_folder(spark, "occupancy_trend_stream")
     return _summarise(spark, folder, out, once, source, max_files, analytics.occupancy_trend, OCCUPANCY)
@@ -67,7 +67,7 @@ STATE = ("vehicle_id string, timestamp long, tripId string, routeId string, curr
 
 
 def vehicle_latest_state_stream(spark: SparkSession, folder: str, output: str | None = None, once: bool = True,
-                                source: str | None = None, max_files: int | None = None) -> DataFrame:
+                                source: str | KafkaTopic | None = None, max_files: int | None = None) -> DataFrame:
     """The latest report of every vehicle, upserted as messages stream in; a
     late message with an older timestamp never replaces a newer one.
 
