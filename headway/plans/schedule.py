@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from headway.functions.text import parse_coordinate
 from headway.operators import graph as G
 from headway.operators import schedule as S
+from headway.plans.timetable import busiest_date, calendar_service_days
 from headway.session import checkpoint_root
 from headway.sources.tables import Tables
 
@@ -63,10 +64,14 @@ def stop_hop_distance(spark: SparkSession, folder: str, source_stop_id: str | No
 
 
 def earliest_arrival_isochrone(spark: SparkSession, folder: str, source_stop_id: str | None = None,
-                               departure: str = DEFAULT_DEPARTURE) -> DataFrame:
+                               departure: str = DEFAULT_DEPARTURE, service_date: str | None = None) -> DataFrame:
     """Earliest arrival at every reachable stop from a stop and departure
-    time, riding scheduled trips with changes at stops."""
-    st, _, _ = _network(spark, folder)
+    time, riding the trips of one service date (by default the one with most
+    trips) with changes at stops."""
+    checkpoint_root(spark)
+    days = calendar_service_days(spark, folder)
+    running = days.filter(F.col("service_date") == (service_date or busiest_date(days))).select("trip_id")
+    st = Tables(spark, folder).stop_times.join(running, "trip_id", "left_semi")
     h, m, s = (int(x) for x in departure.split(":"))
     source = (spark.createDataFrame([(source_stop_id,)], "node string") if source_stop_id
               else busiest_scheduled_stop(st))

@@ -1,11 +1,15 @@
 """Dated timetable, odd alerts and repeated names on small made-up tables."""
 
 import datetime as dt
+import os
+import random
 from zoneinfo import ZoneInfo
 
 from headway.operators.alerts import active_alerts_by_route_hour, flatten_alerts
 from headway.operators.positions import valid_positions
-from headway.plans.timetable import dated_timetable
+from headway.operators.journeys import reachable
+from headway.plans.schedule import earliest_arrival_isochrone
+from headway.plans.timetable import dated_timetable, stop_accessibility
 from headway.plans.vehicles import vehicle_latest_state
 from tests.helpers import messages, position
 
@@ -71,3 +75,55 @@ def test_odd_positions(spark, scratch_dir):
     assert [r.id for r in valid_positions(rows).filter("vehicleId = 'V9'").collect()] == ["V9"]
     rows.write.parquet(f"{scratch_dir}/vehicle_messages.parquet")
     assert {(r.vehicle_id, r.timestamp) for r in vehicle_latest_state(spark, scratch_dir).collect()} == {("V9", 5), ("V1", 7)}
+
+
+def _plain_reach(calls, walks, origin, start, end):
+    """Every journey by exhaustive search: (stop, last leg was a walk) -> earliest time."""
+    best, todo = {(origin, False): start}, [(origin, False)]
+
+    def arrive(stop, walked, at):
+        if at <= end and at < best.get((stop, walked), end + 1):
+            best[stop, walked] = at
+            todo.append((stop, walked))
+
+    while todo:
+        stop, walked = todo.pop()
+        at = best[stop, walked]
+        for to, seconds in [] if walked else walks.get(stop, []):
+            arrive(to, True, at + seconds)
+        for trip in calls.values():
+            for seq, place, _, departure in trip:
+                if place == stop and departure is not None and at <= departure <= end:
+                    for later, other, arrival, _ in trip:
+                        if later > seq and arrival is not None and arrival >= departure:
+                            arrive(other, False, arrival)
+    return {stop: min(best[s, w] for s, w in best if s == stop) for stop, _ in best}
+
+
+def test_reachable_stops_equal_an_exhaustive_search(spark):
+    rng = random.Random(8)
+    stops = [f"s{i}" for i in range(25)]
+    calls = {}
+    for trip in range(40):
+        at, calls[trip] = rng.randint(0, 1500), []
+        for seq in range(rng.randint(2, 8)):
+            at += rng.randint(-60, 300)  # some times run backwards
+            calls[trip].append((seq, rng.choice(stops), rng.choice([at, at, None]), rng.choice([at + 20, at + 20, None])))
+    walks = {a: [(b, rng.randint(30, 400) + 0.5) for b in rng.sample(stops, 2) if b != a] for a in stops}
+    rows = [(str(t), str(seq), stop, arr, dep) for t, trip in calls.items() for seq, stop, arr, dep in trip]
+    found = reachable(
+        spark.createDataFrame(rows, "trip_id string, stop_sequence string, stop_id string, arrival_ts long, departure_ts long"),
+        spark.createDataFrame([(a, b, s) for a, to in walks.items() for b, s in to],
+                              "from_stop_id string, to_stop_id string, walk_s double"),
+        spark.createDataFrame([(s,) for s in stops], "origin string"), 100, 1800)
+    got = {(r.origin, r.stop_id): r.at for r in found.collect()}
+    assert got == {(o, s): at for o in stops for s, at in _plain_reach(calls, walks, o, 100, 1900).items()}
+
+
+def test_journeys_on_the_network(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    counts = stop_accessibility(spark, folder)
+    assert counts.count() == spark.read.parquet(f"{folder}/stops.parquet").count()
+    assert counts.filter("n_reachable > 0").count() > 0
+    reached = earliest_arrival_isochrone(spark, folder, departure="04:00:00").collect()
+    assert len(reached) > 1 and all(r.travel_s >= 0 for r in reached)
