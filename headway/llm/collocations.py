@@ -26,6 +26,7 @@ NO_LANGUAGE = "und"
 BYTES_AT_ONCE = 1 << 22
 STRETCHES_AT_ONCE = 1 << 17
 LONG_WORD = 500
+SHARES = 64
 # A phrase doesn't reach across any of these.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 
@@ -232,8 +233,13 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, limit: int
     kept = (scored.join(inner, ["lang", "phrase"], "left")
             .filter(F.col("within").isNull() | (100 * F.col("within") < 50 * F.col("a"))))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order))
+    order = F.desc("cut.score"), F.desc("a"), "phrase"
+    if limit is not None:
+        # The best of each share first, so that no task ranks a whole language.
+        share = F.pmod(F.xxhash64("phrase"), F.lit(SHARES))
+        best = F.row_number().over(Window.partitionBy("lang", share).orderBy(*order))
+        kept = kept.withColumn("place", best).filter(F.col("place") <= limit)
+    ranked = kept.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
     if limit is not None:
         ranked = ranked.filter(F.col("rank") <= limit)
     totals = known.filter("size = 0").select("lang", "n")
