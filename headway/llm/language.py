@@ -31,11 +31,15 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
 
 
 def reference_texts(docs: DataFrame, docs_per_language: int = 40, chars_per_doc: int = 700) -> dict[str, str]:
-    """A bounded sample of labelled text per language: the beginnings of
-    ``docs_per_language`` documents, chosen by a hash of their id."""
+    """A bounded sample of labelled text per language: ``chars_per_doc``
+    characters of ``docs_per_language`` documents.  Hashes of the id choose the
+    documents and the place in each text, so that headers and menus which many
+    texts begin with don't fill the sample."""
     labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("lang", "doc_id", F.substring("text", 1, chars_per_doc).alias("text"))
+    last = F.greatest(F.length("text") - chars_per_doc, F.lit(0)) + 1
+    begin = (F.pmod(F.xxhash64("doc_id", F.lit("place")), last) + 1).cast("int")
+    chosen = (labelled.select("lang", "doc_id", F.col("text").substr(begin, F.lit(chars_per_doc)).alias("text"))
               .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= docs_per_language))
     texts: dict[str, list[str]] = {}
     for row in chosen.orderBy("lang", "place").select("lang", "text").collect():

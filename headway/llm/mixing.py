@@ -70,8 +70,16 @@ def source_weights(tokens: DataFrame, max_repeats: float | None = None, evenness
                          .alias("weight"))
 
 
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column is called so."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def mix(docs: DataFrame, max_repeats: float | None = 2.0, evenness: float | None = None,
-        budget: int | None = None, seed: int = 17) -> DataFrame:
+        budget: int | None = None, seed: int = 17, tokens: Column | None = None) -> DataFrame:
     """Repeat or thin out the documents of each source to its weight.
 
     Returns the rows of ``docs`` (``doc_id``, ``text``, ``source`` and any
@@ -79,11 +87,18 @@ def mix(docs: DataFrame, max_repeats: float | None = 2.0, evenness: float | None
     ``mix_order``: sorting by both gives the training order.  A null source is
     a source of its own.  Documents of one id share a block.  A source's
     tokens are met to within one of its 1,024 blocks.
+
+    ``tokens`` gives the real number of tokens of a row, where it is known.  By
+    default it is estimated from the text's bytes, which is good enough for
+    shares but not for an exact ``budget``.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.drop("mix_pass", "mix_order")
+    own, source, of, n_uses = (_free(docs, name) for name in ("_block", "_source", "_of", "_uses"))
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int")
-    blocks = (docs.select(F.col("source"), block.alias("_block"), token_estimate(F.col("text")).alias("tokens"))
+    blocks = (docs.select(F.col("source"), block.alias("_block"),
+                          (token_estimate(F.col("text")) if tokens is None else F.coalesce(tokens, F.lit(0)) + 1)
+                          .cast("long").alias("tokens"))
               .groupBy("source", "_block").agg(F.sum("tokens").alias("block_tokens")).checkpoint())
     weights = source_weights(blocks.groupBy("source").agg(F.sum("block_tokens").alias("tokens")).checkpoint(),
                              max_repeats, evenness, budget).select(F.col("source").alias("_source"), "tokens", "passes")
@@ -91,15 +106,15 @@ def mix(docs: DataFrame, max_repeats: float | None = 2.0, evenness: float | None
     middle = F.sum("block_tokens").over(order) - F.col("block_tokens") / 2
     whole = F.floor(F.col("passes") + 1e-9)
     uses = (blocks.withColumn("middle", middle).join(weights, F.col("source").eqNullSafe(F.col("_source")))
-            .select("_source", F.col("_block").alias("_of"),
+            .select(F.col("_source").alias(source), F.col("_block").alias(of),
                     (whole + (F.col("middle") < (F.col("passes") - whole) * F.col("tokens")).cast("int"))
-                    .cast("int").alias("_uses")).filter("_uses > 0"))
-    return (docs.withColumn("_block", block)
-            .join(uses, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_of")))
-            .withColumn("mix_pass", F.explode(F.sequence(F.lit(1), F.col("_uses"))))
-            .withColumn("mix_order", F.xxhash64("_block", "source", "mix_pass", F.lit(seed)).bitwiseXOR(
+                    .cast("int").alias(n_uses)).filter(F.col(n_uses) > 0))
+    return (docs.withColumn(own, block)
+            .join(uses, F.col("source").eqNullSafe(F.col(source)) & (F.col(own) == F.col(of)))
+            .withColumn("mix_pass", F.explode(F.sequence(F.lit(1), F.col(n_uses))))
+            .withColumn("mix_order", F.xxhash64(own, "source", "mix_pass", F.lit(seed)).bitwiseXOR(
                 F.xxhash64("doc_id", "mix_pass").bitwiseAND(F.lit(0xFFFFFFFF))))
-            .drop("_block", "_source", "_of", "_uses"))
+            .drop(own, source, of, n_uses))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

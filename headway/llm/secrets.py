@@ -120,8 +120,11 @@ def with_secrets(docs: DataFrame, ledger: str, text_col: str = "text") -> DataFr
     unseen = texts.groupBy("blob").agg(F.first("text").alias("text"))
     (scan(unseen).select(F.lit(RULE_VERSION).alias("rule_version"), "blob", "spans")
      .write.mode("append").parquet(ledger))
+    # Told apart by their number as well, the findings get a shuffle of their own for
+    # the join; adaptive execution can then split a text that very many rows share.
     found = (read_ledger(spark, ledger).filter((F.col("rule_version") == RULE_VERSION) & (F.size("spans") > 0))
-             .select(F.col("blob").alias("_blob"), F.col("spans").alias("secret_spans")).dropDuplicates(["_blob"]))
+             .select(F.col("blob").alias("_blob"), F.col("spans").alias("secret_spans"), F.size("spans").alias("n"))
+             .dropDuplicates(["_blob", "n"]).drop("n"))
     none = F.expr("cast(array() as array<struct<start: long, rank: int, end: long>>)")
     return (docs.join(found, "_blob", "left").drop("_blob")
             .withColumn("secret_spans", F.coalesce("secret_spans", none)))

@@ -64,8 +64,11 @@ def write_archives(pages: DataFrame, target: str, least_bytes: int = 0) -> DataF
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"),
                         F.sha1(payload).alias("digest"))
-    firsts = (rows.filter(F.octet_length("payload") >= least_bytes).groupBy("digest")
-              .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
+    # Grouped by size as well, the firsts get a shuffle of their own for the join;
+    # adaptive execution can then split a payload that very many pages share.
+    firsts = (rows.filter(F.octet_length("payload") >= least_bytes)
+              .groupBy("digest", F.octet_length("payload").alias("size"))
+              .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n", "size"))
     rows = rows.join(firsts, "digest", "left").withColumn(
         "first", F.when(F.col("first") < F.col("page_id"), F.col("first")))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
