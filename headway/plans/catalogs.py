@@ -73,12 +73,17 @@ def stops_release_diff(spark: SparkSession, folder: str) -> DataFrame:
 def silver_backfill_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Silver history rebuilt with the catalog versions in force when each
     position arrived."""
+    return project_silver(backfill_rows(spark, folder))
+
+
+def backfill_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``silver_backfill_as_of`` with their message's place in the topic."""
     pos = drop_in_transit(positions(spark, folder))
     # Parsed once: the lookups read every version several times.
     versions = _parsed(spark, folder).filter("is_valid").drop("msg_value")
     stored = f"{run_folder(spark, 'silver_backfill_as_of')}/versions"
     versions.write.partitionBy("topic").parquet(stored)
-    return project_silver(enrich_as_of(pos, spark.read.schema(versions.schema).parquet(stored)))
+    return enrich_as_of(pos, spark.read.schema(versions.schema).parquet(stored))
 
 
 def catalog_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:

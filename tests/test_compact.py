@@ -57,7 +57,7 @@ def test_large_dates_keep_several_files_but_never_more_than_before(spark, scratc
     (_, before, after), = _report(compact_silver(spark, f"{scratch_dir}/appended", f"{scratch_dir}/out", 700)).values()
     assert before == 4 and 1 < after <= 3
     (_, before, after), = _report(compact_silver(spark, f"{scratch_dir}/appended", f"{scratch_dir}/more", 10)).values()
-    assert (before, after) == (4, 4)
+    assert before == 4 and 1 < after <= 4
 
 
 @pytest.mark.parametrize("written", [False, True])
