@@ -1,6 +1,11 @@
 """Validation of raw realtime messages (all messages here are made up for the test)."""
 
-from headway.operators.positions import parse_positions
+import json
+import re
+
+from pyspark.sql import functions as F
+
+from headway.operators.positions import _read_by_kinds, parse_positions, valid_positions
 
 from tests.helpers import messages, position
 
@@ -51,3 +56,34 @@ def test_values(spark):
     assert (r.currentStopSequence, r.timestamp, r.latitude, r.longitude, r.speed, r.tripId, r.vehicleId) == \
         (5, "1736168520", 45.5, -73.6, 1.25, "12", "V9")
     assert got[1][1].currentStopSequence == -3
+
+
+def test_reading_is_compiled_by_the_jvm(spark, scratch_dir, capsys):
+    # The JVM never compiles a method of more than 8,000 bytes: reading was ten times slower in one.
+    messages(spark, [position()]).write.parquet(f"{scratch_dir}/m")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        valid_positions(spark.read.parquet(f"{scratch_dir}/m")).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_plain_reading_equals_reading_by_kinds(spark):
+    # Made-up messages with one odd value each, and texts that aren't exactly one object.
+    values = ['"5"', "5", "5.7", "-2.5", '"5.7"', '"+5"', "1e1", '"1e1"', "null", "true", '"true"', "{}", "[]", '""', '" 5 "',
+              '"NaN"', "NaN", "99999999999", "-0", "1.50", '"1.50"', "12345678901234567890", "1e400", '"{\\"a\\":1}"', '"a\\nb"']
+    whole = json.dumps(position())
+    texts = [whole + " ", whole + " x", whole + whole, f"{whole},{whole}", whole + "]}", whole[:-1], f"[{whole}]", "", None,
+             whole.replace('"', "'"), '{"id": "a", "vehicle": 5}', '{"id": "a", "vehicle": {}}', '{"id": 5, "vehicle": {}}',
+             '{"id": "a", "vehicle": {"trip": ""}}', '{"id": "a", "vehicle": {"position": null, "vehicle": [1]}}']
+    for old in ('"currentStopSequence": 1', '"latitude": 45.5', '"timestamp": "1736168520"', '"tripId": "T1"', '"startTime": "08:00:00"'):
+        assert old in whole
+        texts += [whole.replace(old, f"{old.split(':')[0]}: {value}") for value in values]
+    rows = messages(spark, texts)
+    by_kinds = rows.select("kafka_partition", "kafka_offset", "append_ts", F.inline(F.array(_read_by_kinds(F.col("msg_value")))))
+    found = parse_positions(rows)
+    assert sorted(map(str, found.collect())) == sorted(map(str, by_kinds.select(found.columns).collect()))
+    assert 0 < found.filter("is_valid").count() < len(texts)
