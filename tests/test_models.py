@@ -26,3 +26,19 @@ def test_occupancy_model_at_least_baseline(spark, data_root, scratch_dir):
               "CRUSHED_STANDING_ROOM_ONLY", "FULL"}
     assert {r.predicted_status for r in out.select("predicted_status").distinct().collect()} <= levels
     assert out.select("id", "timestamp").distinct().count() == out.count()
+
+
+def _read_once(df, capsys):
+    df.explain()
+    return capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_forecast_reads_the_reports_once(spark, scratch_dir, capsys, monkeypatch):
+    eight, next_seven = 1736168400, 1736251200  # local hours in Montreal
+    reports = [("R1", str(eight), 30), ("R1", str(eight + 60), 50), ("R1", str(eight + 90), 70), ("R1", str(next_seven), 10)]
+    spark.createDataFrame(reports, "routeId string, timestamp string, service_delay long").write.parquet(f"{scratch_dir}/r")
+    monkeypatch.setattr(models, "enriched", lambda *args, **kwargs: spark.read.parquet(f"{scratch_dir}/r"))
+    out = models.route_delay_forecast(spark, scratch_dir)
+    found = out.orderBy("horizon").select("horizon", "local_hour", "predicted_median_delay", "n_history").collect()
+    assert [tuple(r) for r in found] == [(1, 8, 50, 3), (2, 9, 30, 0), (3, 10, 30, 0)]
+    assert _read_once(out, capsys)
