@@ -241,13 +241,14 @@ def segment_travel_times(rows: DataFrame) -> DataFrame:
     arrivals = (base.groupBy("tripId", "startDate", "currentStopSequence").agg(first)
                 .select("tripId", "startDate", F.col("currentStopSequence").alias("seq"),
                         "a.ts", "a.stopId", "a.routeId", "a.sched"))
-    nxt = arrivals.select("tripId", "startDate", (F.col("seq") - 1).alias("seq"),
-                          F.col("ts").alias("ts2"), F.col("stopId").alias("to_stop_id"),
-                          F.col("sched").alias("sched2"))
-    seg = arrivals.join(nxt, ["tripId", "startDate", "seq"]).select(
-        "routeId", F.col("stopId").alias("from_stop_id"), "to_stop_id",
-        (F.col("ts2") - F.col("ts")).alias("observed_s"),
-        (F.col("sched2") - F.col("sched")).alias("scheduled_s"))
+    # A run has one arrival per sequence, so the next stop's is the next row: the reports are read once.
+    run = Window.partitionBy("tripId", "startDate").orderBy("seq")
+    following = F.lead(F.struct("seq", "ts", "stopId", "sched")).over(run)
+    seg = (arrivals.withColumn("next", following)
+           .filter(F.col("next.seq").cast("long") == F.col("seq").cast("long") + 1)
+           .select("routeId", F.col("stopId").alias("from_stop_id"), F.col("next.stopId").alias("to_stop_id"),
+                   (F.col("next.ts") - F.col("ts")).alias("observed_s"),
+                   (F.col("next.sched") - F.col("sched")).alias("scheduled_s")))
     return seg.groupBy("routeId", "from_stop_id", "to_stop_id").agg(
         F.count(F.lit(1)).alias("n"),
         nearest_rank("observed_s", 0.5).alias("median_observed_s"),
