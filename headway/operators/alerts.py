@@ -22,7 +22,9 @@ ALERT_TYPE = (f"struct<activePeriod: array<struct<start: string, end: string>>,
 
 def _entities_of(messages: DataFrame, field: str, type_ddl: str) -> DataFrame:
     meta = [c for c in ("kafka_partition", "kafka_offset", "append_ts") if c in messages.columns]
-    parsed = messages.select(*meta, J.parse(F.col("msg_value")).alias("_v"))
+    # Most messages are positions: only text that can hold the field, perhaps with escaped letters, is parsed.
+    text = F.col("msg_value")
+    parsed = messages.filter(text.contains(field) | text.contains("\\u")).select(*meta, J.parse(text).alias("_v"))
     v = F.col("_v")
     keep = J.is_string(J.kind(v, "$.id")) & J.is_object(J.kind(v, f"$.{field}"))
     rows = parsed.select(F.inline(F.array(F.struct(

@@ -5,7 +5,7 @@ import os
 import random
 from zoneinfo import ZoneInfo
 
-from headway.operators.alerts import active_alerts_by_route_hour, flatten_alerts
+from headway.operators.alerts import active_alerts_by_route_hour, flatten_alerts, flatten_trip_updates
 from headway.operators.positions import valid_positions
 from headway.operators.journeys import reachable
 from headway.plans.schedule import earliest_arrival_isochrone
@@ -127,3 +127,12 @@ def test_journeys_on_the_network(spark, data_root):
     assert counts.filter("n_reachable > 0").count() > 0
     reached = earliest_arrival_isochrone(spark, folder, departure="04:00:00").collect()
     assert len(reached) > 1 and all(r.travel_s >= 0 for r in reached)
+
+
+def test_only_messages_that_may_hold_trip_updates_are_parsed(spark):
+    # Made-up messages; the second writes a letter of the field's name as an escape.
+    update = '{"id": "u", "%s": {"trip": {"tripId": "T1"}, "stopTimeUpdate": [{"stopSequence": 1}]}}'
+    rows = messages(spark, [update % "tripUpdate", update % "tr\\u0069pUpdate", '{"id": "a", "vehicle": {}}'])
+    found = flatten_trip_updates(rows)
+    assert [row["tripId"] for row in found.collect()] == ["T1", "T1"]
+    assert "Contains(msg_value" in found._jdf.queryExecution().optimizedPlan().toString()
