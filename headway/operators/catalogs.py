@@ -26,8 +26,8 @@ def parse_catalog_messages(messages: DataFrame) -> DataFrame:
     Valid means one JSON object holding every field of its topic as a string
     (empty allowed) or a bare number (taken as its text).  The object is
     cast once to a struct of VARIANT fields; leaves are only inspected for
-    the message's own topic, inside a one-row generator so later filters
-    cannot duplicate the parse.
+    the message's own topic, in a projection, which Spark compiles.  A
+    one-row generator hands them on, so later filters cannot duplicate the parse.
     """
     meta = [c for c in META if c in messages.columns]
     struct_type = "struct<" + ", ".join(f"{name}: variant" for name in ALL_FIELDS) + ">"
@@ -40,7 +40,7 @@ def parse_catalog_messages(messages: DataFrame) -> DataFrame:
         leaf = F.col(f"_o.{name}")
         leaves += [F.when(wanted, F.schema_of_variant(leaf)).alias(f"_k_{name}"),
                    F.when(wanted, F.try_variant_get(leaf, "$", "string")).alias(f"_t_{name}")]
-    rows = parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in meta], *leaves))))
+    rows = parsed.select(*meta, F.struct(*leaves).alias("_leaves")).select(*meta, F.inline(F.array("_leaves")))
     ok = {name: J.is_string(F.col(f"_k_{name}")) | J.is_number(F.col(f"_k_{name}"))
           for name in ALL_FIELDS}
     valid = F.lit(False)

@@ -93,3 +93,10 @@ def test_csv_rejects_ragged_or_empty(spark, scratch_dir, text):
         f.write(text)
     with pytest.raises(CatalogFileError):
         scan_catalog_csv(spark, path)
+
+
+def test_catalog_fields_are_taken_in_a_projection(spark):
+    rows = spark.createDataFrame(cat_rows([(0, 0, 0, "cat_routes", route("1", "One"))]), MESSAGE_SCHEMA)
+    plan = C.parse_catalog_messages(rows)._jdf.queryExecution().optimizedPlan().toString()
+    generators = [line for line in plan.splitlines() if "Generate" in line]
+    assert generators and not any("SchemaOfVariant" in line for line in generators)
