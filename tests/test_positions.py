@@ -87,3 +87,9 @@ def test_plain_reading_equals_reading_by_kinds(spark):
     found = parse_positions(rows)
     assert sorted(map(str, found.collect())) == sorted(map(str, by_kinds.select(found.columns).collect()))
     assert 0 < found.filter("is_valid").count() < len(texts)
+
+
+def test_fields_are_taken_in_a_projection(spark):
+    plan = valid_positions(messages(spark, [position()]))._jdf.queryExecution().optimizedPlan().toString()
+    generators = [line for line in plan.splitlines() if "Generate" in line]
+    assert generators and not any("from_json" in line for line in generators)
