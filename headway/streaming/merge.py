@@ -46,7 +46,8 @@ def report_part() -> Column:
 def merge_reports(table: PartitionedTable, incoming: DataFrame, batch: int) -> list[str]:
     """Keep, per report, the copy that arrived first among the stored and the
     incoming rows.  Returns the parts that were written."""
-    rows = incoming.withColumn("part", report_part()).persist()
+    # Only what the table keeps is worked out and held.
+    rows = incoming.select(*table.columns.names, report_part().alias("part")).persist()
     try:
         parts = [row["part"] for row in rows.select("part").distinct().collect()]
         stored = table.read(parts, before=batch)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from headway.functions.geo import haversine_m
+from headway.operators.positions import valid_positions
 from headway.plans.base import enriched
 from headway.plans.catalogs import silver_backfill_as_of
 from headway.plans.delays import delay_summary_hourly, occupancy_trend
@@ -20,6 +21,8 @@ from headway.streaming import merge, silver as S, windows
 from headway.streaming.store import PartitionedTable
 from headway.streaming.windows import delay_summary_stream
 
+from tests.helpers import messages, position
+
 
 def _snapshot():
     # A made-up snapshot holding one entity of each of the six kinds.
@@ -216,6 +219,13 @@ def test_a_batch_that_runs_again_changes_nothing(spark, scratch_dir):
     assert len([name for name in os.listdir(f"{scratch_dir}/lists") if name.startswith("batch=")]) <= 4
 
 
+def test_merging_works_out_only_what_the_table_keeps(spark, scratch_dir):
+    table = PartitionedTable(spark, f"{scratch_dir}/t", f"{merge.ARRIVAL}, id string, timestamp string")
+    reports = valid_positions(messages(spark, [position(ts="100"), position(ts="100"), position(ts="101")]))
+    merge.merge_reports(table, reports.withColumn("unused", F.raise_error(F.col("id"))), 0)
+    assert sorted(r.timestamp for r in table.read().collect()) == ["100", "101"]
+
+
 def test_latest_state_stream_equals_batch(spark, data_root, scratch_dir):
     from headway.plans.vehicles import vehicle_latest_state
     from headway.streaming.windows import vehicle_latest_state_stream
